@@ -36,7 +36,9 @@ SEGMENT_LABELS = {
     "date": "date",
 }
 
-_ALL_ROWS = Window.partitionBy()
+def _all_rows() -> Window:
+    """A window over every row: used only on aggregated rows, one per segment."""
+    return Window.partitionBy()
 
 
 def _keys(by: Sequence[str]) -> list[Column]:
@@ -67,7 +69,7 @@ def session_share(sessions: DataFrame, by: str = "device") -> DataFrame:
     return t.select(
         *_keys([by]),
         F.col("sessions").alias("total_sessions"),
-        percent_r2(F.col("sessions"), F.sum("sessions").over(_ALL_ROWS)).alias("percentage"),
+        percent_r2(F.col("sessions"), F.sum("sessions").over(_all_rows())).alias("percentage"),
     ).orderBy(F.col("total_sessions").desc(), *_key_order([by]))
 
 
@@ -212,8 +214,8 @@ def _shares(sessions: DataFrame, by: str) -> DataFrame:
         *_keys([by]),
         F.col("sessions").alias("_seg_sessions"),
         F.col("revenue_or_zero").alias("_seg_revenue"),
-        F.sum("sessions").over(_ALL_ROWS).alias("_all_sessions"),
-        F.sum("revenue_or_zero").over(_ALL_ROWS).alias("_all_revenue"),
+        F.sum("sessions").over(_all_rows()).alias("_all_sessions"),
+        F.sum("revenue_or_zero").over(_all_rows()).alias("_all_revenue"),
     )
 
 
@@ -256,7 +258,7 @@ def conversion_gap(sessions: DataFrame, by: str = "device", benchmark: str = "de
     conv = percent_cents(F.col("transactions"), F.col("sessions"))
     t = t.select(*_keys([by]), conv.alias("_c"))
     label = SEGMENT_LABELS[by]
-    bench = F.max(F.when(F.col(label) == F.lit(benchmark), F.col("_c"))).over(_ALL_ROWS)
+    bench = F.max(F.when(F.col(label) == F.lit(benchmark), F.col("_c"))).over(_all_rows())
     return t.select(
         label,
         cents_to_double(F.col("_c")).alias("conversion_rate_pct"),

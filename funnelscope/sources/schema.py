@@ -4,19 +4,41 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-SESSION_DDL = (
-    "visitId BIGINT, fullVisitorId STRING, visitNumber BIGINT, visitStartTime TIMESTAMP, "
-    "date STRING, exported_at TIMESTAMP, "
-    "device STRUCT<deviceCategory: STRING, browser: STRING, operatingSystem: STRING>, "
-    "trafficSource STRUCT<medium: STRING, source: STRING, campaign: STRING>, "
-    "geoNetwork STRUCT<country: STRING, city: STRING>, "
-    "totals STRUCT<hits: BIGINT, pageviews: BIGINT, transactions: BIGINT, "
-    "transactionRevenue: BIGINT, totalTransactionRevenue: BIGINT>, "
-    "hits ARRAY<STRUCT<hitNumber: BIGINT, time: BIGINT, type: STRING, "
-    "page: STRUCT<pagePath: STRING>, eCommerceAction: STRUCT<action_type: STRING, step: BIGINT>>>"
+S, L, TS = T.StringType(), T.LongType(), T.TimestampType()
+
+
+def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(n, t, True) for n, t in fields])
+
+
+HIT_SCHEMA = _struct(
+    ("hitNumber", L),
+    ("time", L),
+    ("type", S),
+    ("page", _struct(("pagePath", S))),
+    ("eCommerceAction", _struct(("action_type", S), ("step", L))),
 )
 
-SESSION_SCHEMA: T.StructType = T._parse_datatype_string(SESSION_DDL)
+# One row per visit, as the web-store export delivers it.
+SESSION_SCHEMA = _struct(
+    ("visitId", L),
+    ("fullVisitorId", S),
+    ("visitNumber", L),
+    ("visitStartTime", TS),
+    ("date", S),
+    ("exported_at", TS),
+    ("device", _struct(("deviceCategory", S), ("browser", S), ("operatingSystem", S))),
+    ("trafficSource", _struct(("medium", S), ("source", S), ("campaign", S))),
+    ("geoNetwork", _struct(("country", S), ("city", S))),
+    (
+        "totals",
+        _struct(
+            ("hits", L), ("pageviews", L), ("transactions", L), ("transactionRevenue", L),
+            ("totalTransactionRevenue", L),
+        ),
+    ),
+    ("hits", T.ArrayType(HIT_SCHEMA, True)),
+)
 SESSION_COLUMNS = [f.name for f in SESSION_SCHEMA.fields]
 
 # Fields the reports read, with the type each must have in the input.
@@ -63,39 +85,36 @@ def check_session_fields(schema: T.StructType) -> None:
             )
 
 
-def _ddl(s: str) -> T.StructType:
-    return T._parse_datatype_string(s)
-
-
 # Schemas of the reports that are exported as CSV files.
+D = T.DoubleType()
 REPORT_SCHEMAS = {
-    "funnel_overview": _ddl(
-        "funnel_step STRING, step_order BIGINT, users BIGINT, pct_of_top DOUBLE, "
-        "dropoff_rate DOUBLE, revenue_lost_usd DOUBLE"
+    "funnel_overview": _struct(
+        ("funnel_step", S), ("step_order", L), ("users", L), ("pct_of_top", D), ("dropoff_rate", D),
+        ("revenue_lost_usd", D),
     ),
-    "device_performance": _ddl(
-        "device_type STRING, total_sessions BIGINT, unique_users BIGINT, transactions BIGINT, "
-        "conversion_rate_pct DOUBLE, revenue_usd DOUBLE, aov_usd DOUBLE"
+    "device_performance": _struct(
+        ("device_type", S), ("total_sessions", L), ("unique_users", L), ("transactions", L),
+        ("conversion_rate_pct", D), ("revenue_usd", D), ("aov_usd", D),
     ),
-    "medium_revenue": _ddl(
-        "traffic_medium STRING, total_sessions BIGINT, transactions BIGINT, "
-        "conversion_rate_pct DOUBLE, revenue_usd DOUBLE"
+    "medium_revenue": _struct(
+        ("traffic_medium", S), ("total_sessions", L), ("transactions", L), ("conversion_rate_pct", D),
+        ("revenue_usd", D),
     ),
-    "device_funnel": _ddl(
-        "device_category STRING, funnel_step STRING, step_order BIGINT, users BIGINT, "
-        "pct_of_device_top DOUBLE, dropoff_rate DOUBLE"
+    "device_funnel": _struct(
+        ("device_category", S), ("funnel_step", S), ("step_order", L), ("users", L),
+        ("pct_of_device_top", D), ("dropoff_rate", D),
     ),
-    "country_conversion": _ddl(
-        "country STRING, total_sessions BIGINT, transactions BIGINT, "
-        "conversion_rate_pct DOUBLE, revenue_usd DOUBLE"
+    "country_conversion": _struct(
+        ("country", S), ("total_sessions", L), ("transactions", L), ("conversion_rate_pct", D),
+        ("revenue_usd", D),
     ),
-    "opportunity_summary": _ddl(
-        "opportunity STRING, priority BIGINT, users_affected BIGINT, "
-        "revenue_opportunity_usd DOUBLE, recommendation STRING"
+    "opportunity_summary": _struct(
+        ("opportunity", S), ("priority", L), ("users_affected", L), ("revenue_opportunity_usd", D),
+        ("recommendation", S),
     ),
-    "headline_kpis": _ddl(
-        "total_sessions BIGINT, total_transactions BIGINT, conversion_rate_pct DOUBLE, "
-        "total_revenue_usd DOUBLE, avg_order_value DOUBLE, checkout_abandonment_users BIGINT, "
-        "checkout_revenue_opportunity DOUBLE"
+    "headline_kpis": _struct(
+        ("total_sessions", L), ("total_transactions", L), ("conversion_rate_pct", D),
+        ("total_revenue_usd", D), ("avg_order_value", D), ("checkout_abandonment_users", L),
+        ("checkout_revenue_opportunity", D),
     ),
 }
