@@ -90,7 +90,12 @@ def segment_funnel_rows(
     funnel_step, users, pct_of_top, dropoff_rate, ``_dropoff_cents``.
     """
     by = list(by)
-    counts = visitor_rollup(sessions, [by], steps)
+    return funnel_rows_from(visitor_rollup(sessions, [by], steps), by, steps)
+
+
+def funnel_rows_from(counts: DataFrame, by: Sequence[str], steps: Sequence[Step] = CHECKOUT_STEPS) -> DataFrame:
+    """Segmented funnel rows from visitor rollup rows carrying ``step_<n>_users``."""
+    by = list(by)
     cells = F.array(
         *[
             F.struct(
@@ -124,8 +129,18 @@ def segment_funnel(
     pct_name: str | None = None,
 ) -> DataFrame:
     """A funnel per segment with its own baseline; by segment, then step."""
+    return segment_funnel_from(visitor_rollup(sessions, [list(by)], steps), by, steps, pct_name)
+
+
+def segment_funnel_from(
+    counts: DataFrame,
+    by: Sequence[str],
+    steps: Sequence[Step] = CHECKOUT_STEPS,
+    pct_name: str | None = None,
+) -> DataFrame:
+    """The segmented funnel report from visitor rollup rows of one segmentation."""
     by = list(by)
-    rows = segment_funnel_rows(sessions, by, steps)
+    rows = funnel_rows_from(counts, by, steps)
     if pct_name is None:
         pct_name = f"pct_of_{by[0]}_top" if len(by) == 1 else "pct_of_segment_top"
     return rows.orderBy(*[F.col(d).asc_nulls_last() for d in by], "step_order").select(

@@ -88,19 +88,15 @@ def overall_conversion(sessions: DataFrame) -> DataFrame:
     )
 
 
-def segment_conversion(
-    sessions: DataFrame,
+def conversion_rows(
+    totals: DataFrame,
     by: Sequence[str],
     sessions_over: int | None = None,
     with_revenue: bool = True,
 ) -> DataFrame:
-    """Sessions, transactions, conversion (and revenue) per segment, unsorted.
-
-    ``sessions_over`` keeps only segments with strictly more sessions.
-    """
-    t = segment_totals(sessions, [list(by)])
+    """Conversion columns from per-segment totals (sessions, transactions, revenue_micros)."""
     if sessions_over is not None:
-        t = t.where(F.col("sessions") > F.lit(sessions_over))
+        totals = totals.where(F.col("sessions") > F.lit(sessions_over))
     cols = [
         *_keys(by),
         F.col("sessions").alias("total_sessions"),
@@ -109,7 +105,20 @@ def segment_conversion(
     ]
     if with_revenue:
         cols.append(money_r2(F.col("revenue_micros")).alias("revenue_usd"))
-    return t.select(*cols)
+    return totals.select(*cols)
+
+
+def segment_conversion(
+    sessions: DataFrame,
+    by: Sequence[str],
+    sessions_over: int | None = None,
+    with_revenue: bool = True,
+) -> DataFrame:
+    """Sessions, transactions, conversion (and revenue) per segment, unsorted.
+
+    ``sessions_over`` keeps only segments with strictly more sessions.
+    """
+    return conversion_rows(segment_totals(sessions, [list(by)]), by, sessions_over, with_revenue)
 
 
 def medium_conversion(sessions: DataFrame) -> DataFrame:
@@ -119,27 +128,32 @@ def medium_conversion(sessions: DataFrame) -> DataFrame:
     )
 
 
-def medium_revenue(sessions: DataFrame) -> DataFrame:
-    """Conversion and revenue per traffic medium, no floor; conversion descending."""
-    return segment_conversion(sessions, ["medium"]).orderBy(
+def medium_revenue_from(totals: DataFrame) -> DataFrame:
+    """The medium revenue report from per-medium totals."""
+    return conversion_rows(totals, ["medium"]).orderBy(
         F.col("conversion_rate_pct").desc_nulls_last(), *_key_order(["medium"])
     )
 
 
-def country_conversion(sessions: DataFrame, sessions_over: int = 200) -> DataFrame:
-    """Conversion and revenue per country above a session floor; revenue descending."""
-    return segment_conversion(sessions, ["country"], sessions_over=sessions_over).orderBy(
+def medium_revenue(sessions: DataFrame) -> DataFrame:
+    """Conversion and revenue per traffic medium, no floor; conversion descending."""
+    return medium_revenue_from(segment_totals(sessions, [["medium"]]))
+
+
+def country_conversion_from(totals: DataFrame, sessions_over: int = 200) -> DataFrame:
+    """The country conversion report from per-country totals."""
+    return conversion_rows(totals, ["country"], sessions_over=sessions_over).orderBy(
         F.col("revenue_usd").desc_nulls_last(), *_key_order(["country"])
     )
 
 
-def segment_performance(sessions: DataFrame, by: Sequence[str]) -> DataFrame:
-    """All six session measures per segment, unsorted.
+def country_conversion(sessions: DataFrame, sessions_over: int = 200) -> DataFrame:
+    """Conversion and revenue per country above a session floor; revenue descending."""
+    return country_conversion_from(segment_totals(sessions, [["country"]]), sessions_over)
 
-    Users are exact distinct visitors; one visitor may count in several
-    segments.
-    """
-    r = visitor_rollup(sessions, [list(by)])
+
+def performance_rows(r: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The six session measures from visitor rollup rows of one segmentation."""
     return r.select(
         *_keys(by),
         F.col("sessions").alias("total_sessions"),
@@ -151,11 +165,23 @@ def segment_performance(sessions: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def segment_performance(sessions: DataFrame, by: Sequence[str]) -> DataFrame:
+    """All six session measures per segment, unsorted.
+
+    Users are exact distinct visitors; one visitor may count in several
+    segments.
+    """
+    return performance_rows(visitor_rollup(sessions, [list(by)]), by)
+
+
+def device_performance_from(r: DataFrame) -> DataFrame:
+    """The device performance report from per-device visitor rollup rows."""
+    return performance_rows(r, ["device"]).orderBy(F.col("revenue_usd").desc_nulls_last(), *_key_order(["device"]))
+
+
 def device_performance(sessions: DataFrame) -> DataFrame:
     """All measures per device category; revenue descending, NULLs last."""
-    return segment_performance(sessions, ["device"]).orderBy(
-        F.col("revenue_usd").desc_nulls_last(), *_key_order(["device"])
-    )
+    return device_performance_from(visitor_rollup(sessions, [["device"]]))
 
 
 def performance_by(sessions: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -301,3 +301,34 @@ def hit_action_profile(spark, tables_dir, start=None, end=None):
 
 def session_quality_profile(spark, tables_dir, start=None, end=None):
     return quality.session_quality_profile(load_sessions(spark, tables_dir, start, end))
+
+
+def full_report_run(spark, tables_dir, start=None, end=None, out_dir=None, country_floor=200):
+    """Write the seven published reports as CSV files in one folder; one row per report."""
+    from funnelscope.plans import report_run
+
+    folder = out_dir or storage.new_output_dir(spark, "reports")
+    return report_run.full_report_run(
+        spark, load_sessions(spark, tables_dir, start, end), _advice(spark, tables_dir), folder, country_floor
+    )
+
+
+# Streams ---------------------------------------------------------------------------------
+
+
+def streaming_daily_conversion(spark, tables_dir, state_dir=None, max_files_per_trigger=None):
+    """Process the session rows as a stream into a checkpointed daily table; return the report."""
+    from funnelscope.streaming import jobs, source
+
+    state = state_dir or storage.new_output_dir(spark, "daily_conversion_stream")
+    stream = source.read_session_stream(spark, table_path(tables_dir, "web_sessions"), max_files_per_trigger)
+    return jobs.run_daily_conversion(spark, stream, state)
+
+
+def streaming_checkout_funnel(spark, tables_dir, state_dir=None, max_files_per_trigger=None):
+    """Process the session rows as a stream into checkpointed step visitors; return the funnel."""
+    from funnelscope.streaming import jobs, source
+
+    state = state_dir or storage.new_output_dir(spark, "checkout_funnel_stream")
+    stream = source.read_session_stream(spark, table_path(tables_dir, "web_sessions"), max_files_per_trigger)
+    return jobs.run_checkout_funnel(spark, stream, state)
