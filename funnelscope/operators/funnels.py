@@ -352,17 +352,18 @@ def session_step_flags(sessions: DataFrame) -> DataFrame:
     )
 
 
-def approx_funnel(
-    sessions: DataFrame, steps: Sequence[Step] = CHECKOUT_STEPS, relative_error: float = 0.01
-) -> DataFrame:
+def approx_funnel(sessions: DataFrame, steps: Sequence[Step] = CHECKOUT_STEPS, lg_config_k: int = 14) -> DataFrame:
     """The global funnel with estimated distinct visitors per step.
 
-    Each step is a HyperLogLog++ sketch over the visitors of qualifying
-    sessions, merged across tasks: no visitor-level shuffle at all.
+    Each step is a HyperLogLog sketch over the visitors of qualifying
+    sessions, merged across tasks: no visitor-level shuffle at all, and a
+    fixed few kilobytes of state per step whatever the date range.
     """
     counts = sessions.agg(
         *[
-            F.approx_count_distinct(F.when(s.flag(), measures.visitor()), relative_error).alias(step_column(i))
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.when(s.flag(), measures.visitor()), lg_config_k)).alias(
+                step_column(i)
+            )
             for i, s in enumerate(steps)
         ]
     )
@@ -371,4 +372,3 @@ def approx_funnel(
         .orderBy("step_order")
         .select("funnel_step", F.col("users").alias("users_estimate"), "pct_of_top", "dropoff_rate")
     )
-

@@ -36,6 +36,10 @@ SEGMENT_LABELS = {
     "date": "date",
 }
 
+# Sketch size of the approximate distinct counts: 2^14 buckets per sketch.
+APPROX_LG_K = 14
+
+
 def _all_rows() -> Window:
     """A window over every row: used only on aggregated rows, one per segment."""
     return Window.partitionBy()
@@ -330,17 +334,18 @@ def segment_extremes(
     )
 
 
-def approx_unique_users(sessions: DataFrame, by: str = "device", relative_error: float = 0.01) -> DataFrame:
+def approx_unique_users(sessions: DataFrame, by: str = "device", lg_config_k: int = APPROX_LG_K) -> DataFrame:
     """Exact sessions and estimated distinct visitors per segment.
 
-    The estimate is a HyperLogLog++ sketch merged across tasks, so no visitor
-    id is shuffled; memory per segment is fixed by ``relative_error``.
+    The estimate is a HyperLogLog sketch per segment, merged across tasks, so
+    no visitor id is shuffled and memory per segment is fixed by
+    ``lg_config_k`` (14 gives about 0.8% relative standard error).
     """
     return (
         sessions.groupBy(measures.dimension(by))
         .agg(
             F.count(F.lit(1)).alias("total_sessions"),
-            F.approx_count_distinct(measures.visitor(), relative_error).alias("approx_unique_users"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(measures.visitor(), lg_config_k)).alias("approx_unique_users"),
         )
         .select(F.col(by).alias(SEGMENT_LABELS[by]), "total_sessions", "approx_unique_users")
         .orderBy(F.col("total_sessions").desc(), *_key_order([by]))

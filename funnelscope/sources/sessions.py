@@ -48,14 +48,18 @@ def date_range(sessions: DataFrame, start: str | None = None, end: str | None =
 
 
 def write_sessions_by_day(sessions: DataFrame, out_dir: str) -> None:
-    """Write sessions as Parquet partitioned by ``date``, replacing what was there.
-
-    No shuffle: each task writes its own rows into the day folders they belong
-    to. Only the days present in ``sessions`` are replaced, so a rerun over the
-    same input rewrites its folders rather than adding copies.
+    """Write sessions as Parquet partitioned by ``date``, replacing those days.
+
+    Rows are range-partitioned on (date, visitId) first, so each task writes
+    one contiguous slice of one or two days: files stay large and few even
+    when late rows scatter days across the input, and a busy day is split
+    over several tasks instead of landing in one. Only the days present in
+    ``sessions`` are replaced, so a rerun over the same input rewrites its
+    folders rather than adding copies.
     """
     (
-        sessions.write.mode("overwrite")
+        sessions.repartitionByRange(measures.DATE, "visitId")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy(measures.DATE)
@@ -100,15 +104,23 @@ def latest_copies(sessions: DataFrame) -> DataFrame:
 
 
 def store_latest_copies(sessions: DataFrame, out_dir: str) -> DataFrame:
-    """Write the newest copy of each visit as a day-partitioned table.
+    """Write the newest copy of each visit as a Parquet table and return it.
 
-    ``sessions`` must be the whole input, old rows and new; the stored table is
-    recomputed from it and replaces every day it covers, so a rerun after rows
-    were added still holds exactly one row per visit.
+    ``sessions`` must be the whole input, old rows and new; the table is
+    recomputed from it and replaces what was stored, so a rerun after rows were
+    added still holds exactly one row per visit. The rows leave the visit-keyed
+    shuffle of the de-duplication as they are, one file per task, sorted by
+    day within each file so a day filter skips row groups.
     """
     spark = sessions.sparkSession
-    write_sessions_by_day(latest_copies(sessions), out_dir)
-    return read_sessions_by_day(spark, out_dir)
+    (
+        latest_copies(sessions)
+        .sortWithinPartitions(measures.DATE, "visitId")
+        .write.mode("overwrite")
+        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        .parquet(out_dir)
+    )
+    return spark.read.schema(SESSION_SCHEMA).parquet(out_dir).select(*SESSION_COLUMNS)
 
 
 def flatten_hits(sessions: DataFrame) -> DataFrame:
