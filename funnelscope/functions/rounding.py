@@ -37,7 +37,8 @@ def round_cents(num: Column, den: Column) -> Column:
     d = F.nullif(exact(den), exact(0))
     q = F.call_function("div", F.abs(n) * 200 + F.abs(d), F.abs(d) * 2)
     sign = F.when((n < 0) != (d < 0), F.lit(-1)).otherwise(F.lit(1))
-    return F.when(n == 0, F.lit(0).cast("long")).otherwise((q * sign).cast("long"))
+    rounded = F.when(n == 0, F.lit(0).cast("long")).otherwise((q * sign).cast("long"))
+    return F.when(d.isNotNull(), rounded)
 
 
 def cents_to_double(cents: Column) -> Column:
