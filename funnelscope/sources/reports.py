@@ -16,11 +16,18 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
     "multiLine": "true",
 }
 
+# Writing: NULL is an empty field and an empty string is a quoted "".
+WRITE_OPTIONS = {**CSV_OPTIONS, "nullValue": ""}
+
+# Reading: an unquoted empty field is handed over as this token and turned
+# into NULL, while a quoted "" stays the empty string. Reading with an empty
+# token instead would turn both into NULL.
+READ_NULL_TOKEN = "\u0000"
+READ_OPTIONS = {**CSV_OPTIONS, "nullValue": READ_NULL_TOKEN}
+
 
 def write_report_csv(report: DataFrame, path: str) -> None:
     """Write ``report`` as a single CSV file in folder ``path``, replacing it.
@@ -28,12 +35,12 @@ def write_report_csv(report: DataFrame, path: str) -> None:
     The report's row order is kept: it is one partition after the final sort,
     which is bounded by the number of segments, not by the input size.
     """
-    report.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    report.coalesce(1).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
 def read_report_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a report written by :func:`write_report_csv` with a declared schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+    return spark.read.schema(schema).options(**READ_OPTIONS).option("mode", "FAILFAST").csv(path)
 
 
 def export_report(report: DataFrame, path: str, schema: T.StructType | None = None) -> DataFrame:

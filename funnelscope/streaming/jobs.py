@@ -38,7 +38,15 @@ def _overwrite_into(table_dir: str):
     return write
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def _run(stream: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True):
+    """Run the stream into ``table_dir``; a stream with no rows yet leaves an empty table."""
+    spark = stream.sparkSession
     writer = (
         stream.writeStream.outputMode("complete")
         .foreachBatch(_overwrite_into(table_dir))
@@ -48,6 +56,8 @@ def _run(stream: DataFrame, table_dir: str, checkpoint_dir: str, available_now:
     query = writer.start()
     if available_now:
         query.awaitTermination()
+        if not _exists(spark, table_dir):
+            spark.createDataFrame([], stream.schema).write.mode("overwrite").parquet(table_dir)
     return query
 
 
