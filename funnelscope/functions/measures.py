@@ -22,12 +22,42 @@ DIMENSIONS = {
 }
 
 
+def visit_type() -> Column:
+    """``new`` for a visitor's first visit (visitNumber 1), else ``returning``."""
+    return F.when(F.col("visitNumber") == F.lit(1), F.lit("new")).otherwise(F.lit("returning"))
+
+
+def week_start() -> Column:
+    """Monday of the ISO week holding the session's local day, as ``yyyyMMdd`` text.
+
+    Pure calendar arithmetic on the ``date`` text, so the session time zone
+    plays no part; a day that is not valid ``yyyyMMdd`` text gives NULL.
+    """
+    day = F.try_to_date(F.col(DATE), "yyyyMMdd")
+    monday = F.date_sub(day, (F.dayofweek(day) + F.lit(5)) % F.lit(7))
+    return F.date_format(monday, "yyyyMMdd")
+
+
+# Segment dimensions computed from session fields: short name -> expression.
+DERIVED_DIMENSIONS = {
+    "visit_type": visit_type,
+    "week": week_start,
+}
+
+
+def dimension_value(name: str) -> Column:
+    """The unnamed expression behind a segment dimension."""
+    if name in DIMENSIONS:
+        return F.col(DIMENSIONS[name])
+    if name in DERIVED_DIMENSIONS:
+        return DERIVED_DIMENSIONS[name]()
+    known = sorted([*DIMENSIONS, *DERIVED_DIMENSIONS])
+    raise ValueError(f"unknown segment dimension {name!r}; known: {known}")
+
+
 def dimension(name: str) -> Column:
-    """The session field behind a segment dimension, named by the dimension."""
-    try:
-        return F.col(DIMENSIONS[name]).alias(name)
-    except KeyError:
-        raise ValueError(f"unknown segment dimension {name!r}; known: {sorted(DIMENSIONS)}") from None
+    """The expression behind a segment dimension, named by the dimension."""
+    return dimension_value(name).alias(name)
 
 
 def visitor() -> Column:

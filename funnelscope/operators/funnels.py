@@ -38,6 +38,8 @@ FUNNEL_LABELS = {
     "medium": "traffic_medium",
     "country": "country",
     "date": "date",
+    "visit_type": "visit_type",
+    "week": "week_start",
 }
 
 
@@ -153,13 +155,23 @@ def segment_funnel_from(
     )
 
 
-def dropoff_profile(sessions: DataFrame, by: str = "device", steps: Sequence[Step] = CHECKOUT_STEPS) -> DataFrame:
+def dropoff_profile(
+    sessions: DataFrame,
+    by: str = "device",
+    steps: Sequence[Step] = CHECKOUT_STEPS,
+    sessions_over: int | None = None,
+) -> DataFrame:
     """Where each segment's funnel loses most, how flat the loss is, and the last loss.
 
     Works on the segmented funnel rows that have a drop-off (all but each
     segment's last present step). The earlier step wins ties for the worst.
+    ``sessions_over`` keeps only segments with strictly more sessions, so
+    small segments with noisy rates stay out of the profile.
     """
-    rows = segment_funnel_rows(sessions, [by], steps).where(F.col("_dropoff_cents").isNotNull())
+    counts = visitor_rollup(sessions, [[by]], steps)
+    if sessions_over is not None:
+        counts = counts.where(F.col("sessions") > F.lit(sessions_over))
+    rows = funnel_rows_from(counts, [by], steps).where(F.col("_dropoff_cents").isNotNull())
     prof = rows.groupBy(by).agg(
         F.max_by("funnel_step", F.struct(F.col("_dropoff_cents"), -F.col("step_order"))).alias("worst_step"),
         F.max("_dropoff_cents").alias("_max"),
@@ -227,7 +239,7 @@ def funnel_pivot(
     Sessions of other segment values are filtered at the scan.
     """
     values = list(values)
-    picked = sessions.where(F.col(measures.DIMENSIONS[by]).isin(values))
+    picked = sessions.where(measures.dimension_value(by).isin(values))
     counts = visitor_rollup(picked, [[by]], steps)
     cells = counts.agg(
         *[

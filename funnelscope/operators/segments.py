@@ -26,7 +26,8 @@ from funnelscope.functions.rounding import (
     percent_r2,
     r2,
 )
-from funnelscope.operators.rollup import segment_totals, visitor_rollup
+from funnelscope.functions.steps import VIEW_CODE, hit_step, purchase_step
+from funnelscope.operators.rollup import segment_totals, step_column, visitor_rollup
 
 # Output column name of each dimension in segment reports.
 SEGMENT_LABELS = {
@@ -34,6 +35,8 @@ SEGMENT_LABELS = {
     "medium": "traffic_medium",
     "country": "country",
     "date": "date",
+    "visit_type": "visit_type",
+    "week": "week_start",
 }
 
 # Sketch size of the approximate distinct counts: 2^14 buckets per sketch.
@@ -207,6 +210,51 @@ def daily_conversion_trend(sessions: DataFrame) -> DataFrame:
     ).orderBy("date")
 
 
+def weekly_conversion_trend(sessions: DataFrame) -> DataFrame:
+    """The daily trend rolled up to ISO weeks (Monday to Sunday) of the local calendar.
+
+    Weeks are keyed by their Monday as ``yyyyMMdd`` text; the first and last
+    weeks of a range may hold fewer than seven days. Visitors are distinct
+    within the week, so a week's users are not the sum of its days' users.
+    """
+    p = segment_performance(sessions, ["week"])
+    return p.select(
+        "week_start",
+        "total_sessions",
+        "unique_users",
+        F.col("transactions").alias("total_transactions"),
+        "conversion_rate_pct",
+        F.col("revenue_usd").alias("total_revenue_usd"),
+        "aov_usd",
+    ).orderBy(F.col("week_start").asc_nulls_last())
+
+
+def visit_type_conversion(sessions: DataFrame) -> DataFrame:
+    """First visits against returning visits: conversion, revenue and funnel ends.
+
+    A session is ``new`` when its visitNumber is 1. A visitor with both kinds
+    of visit counts in both rows. ``viewers`` viewed a product and
+    ``purchasers`` bought, each in a session of that kind; the completion
+    rate is purchasers over viewers. One pruned scan and one visitor-level
+    shuffle produce every column.
+    """
+    steps = (hit_step(1, "view", VIEW_CODE), purchase_step(2, "purchase"))
+    r = visitor_rollup(sessions, [["visit_type"]], steps)
+    viewers, purchasers = F.col(step_column(0)), F.col(step_column(1))
+    return r.select(
+        "visit_type",
+        F.col("sessions").alias("total_sessions"),
+        F.col("users").alias("unique_users"),
+        F.col("transactions"),
+        conversion_pct(F.col("transactions"), F.col("sessions")).alias("conversion_rate_pct"),
+        money_r2(F.col("revenue_micros")).alias("revenue_usd"),
+        cents_to_double(aov_cents(F.col("revenue_micros"), F.col("transactions"))).alias("aov_usd"),
+        viewers.alias("viewers"),
+        purchasers.alias("purchasers"),
+        percent_r2(purchasers, viewers).alias("completion_rate_pct"),
+    ).orderBy("visit_type")
+
+
 def top_segments(
     sessions: DataFrame,
     by: Sequence[str] = ("device", "medium"),

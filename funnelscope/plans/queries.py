@@ -109,6 +109,14 @@ def daily_conversion_trend(spark, tables_dir, start=None, end=None):
     return segments.daily_conversion_trend(load_sessions(spark, tables_dir, start, end))
 
 
+def weekly_conversion_trend(spark, tables_dir, start=None, end=None):
+    return segments.weekly_conversion_trend(load_sessions(spark, tables_dir, start, end))
+
+
+def new_vs_returning_conversion(spark, tables_dir, start=None, end=None):
+    return segments.visit_type_conversion(load_sessions(spark, tables_dir, start, end))
+
+
 def device_conversion_per_user(spark, tables_dir, start=None, end=None):
     return segments.conversion_per_user(load_sessions(spark, tables_dir, start, end), "device")
 
@@ -195,6 +203,10 @@ def medium_dropoff_profile(spark, tables_dir, start=None, end=None):
     return funnels.dropoff_profile(load_sessions(spark, tables_dir, start, end), "medium")
 
 
+def country_dropoff_profile(spark, tables_dir, start=None, end=None, sessions_over=200):
+    return funnels.dropoff_profile(load_sessions(spark, tables_dir, start, end), "country", sessions_over=sessions_over)
+
+
 def purchase_signal_audit(spark, tables_dir, start=None, end=None, action="7"):
     return funnels.purchase_signal_audit(load_sessions(spark, tables_dir, start, end), action)
 
@@ -203,6 +215,14 @@ def device_funnel_pivot(spark, tables_dir, start=None, end=None, values: Sequenc
     return funnels.funnel_pivot(load_sessions(spark, tables_dir, start, end), "device", values)
 
 
+# The traffic media of the store's exports, in the order its reports list them.
+MEDIA = ("(none)", "organic", "referral", "affiliate", "cpc", "cpm", "(not set)")
+
+
+def medium_funnel_pivot(spark, tables_dir, start=None, end=None, values: Sequence[str] = MEDIA):
+    return funnels.funnel_pivot(load_sessions(spark, tables_dir, start, end), "medium", values)
+
+
 def approx_checkout_funnel(spark, tables_dir, start=None, end=None):
     return funnels.approx_funnel(load_sessions(spark, tables_dir, start, end))
 
@@ -236,6 +256,11 @@ def headline_kpis(spark, tables_dir, start=None, end=None, out_dir=None):
     return _export(spark, report, "headline_kpis", out_dir)
 
 
+def deduplicated_headline_kpis(spark, tables_dir, start=None, end=None):
+    """The headline figures over the newest copy of each visit, repeats removed."""
+    return opportunities.headline_kpis(sessions.latest_copies(load_sessions(spark, tables_dir, start, end)))
+
+
 def checkout_opportunity(spark, tables_dir, start=None, end=None):
     return opportunities.checkout_opportunity(load_sessions(spark, tables_dir, start, end))
 
