@@ -12,6 +12,8 @@ recomputing it, even if executors are lost meanwhile.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,12 +71,17 @@ def full_report_run(
     rows_written) are counted from the written files.
     """
     built = build_reports(sessions, advice, country_floor)
-    counts = []
-    for name in REPORT_NAMES:
+
+    def write(name: str) -> DataFrame:
         path = storage.join(out_dir, name)
         reports.write_report_csv(built[name].select(*REPORT_SCHEMAS[name].fieldNames()), path)
         written = reports.read_report_csv(spark, path, REPORT_SCHEMAS[name])
-        counts.append(written.agg(F.count(F.lit(1)).alias("rows_written")).select(F.lit(name).alias("report"), "rows_written"))
+        return written.agg(F.count(F.lit(1)).alias("rows_written")).select(F.lit(name).alias("report"), "rows_written")
+
+    # The seven writes are independent jobs over the one stored rollup; submitted
+    # together, Spark runs their small stages side by side instead of in turn.
+    with ThreadPoolExecutor(max_workers=len(REPORT_NAMES)) as pool:
+        counts = list(pool.map(write, REPORT_NAMES))
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
