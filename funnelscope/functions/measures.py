@@ -17,6 +17,8 @@ DATE = "date"
 DIMENSIONS = {
     "device": "device.deviceCategory",
     "medium": "trafficSource.medium",
+    "source": "trafficSource.source",
+    "campaign": "trafficSource.campaign",
     "country": "geoNetwork.country",
     "date": "date",
 }

@@ -38,6 +38,8 @@ FUNNEL_LABELS = {
     "medium": "traffic_medium",
     "country": "country",
     "date": "date",
+    "source": "traffic_source",
+    "campaign": "campaign",
     "visit_type": "visit_type",
     "week": "week_start",
 }

@@ -105,6 +105,14 @@ def country_performance(spark, tables_dir, start=None, end=None):
     return segments.performance_by(load_sessions(spark, tables_dir, start, end), ["country"])
 
 
+def source_medium_performance(spark, tables_dir, start=None, end=None):
+    return segments.performance_by(load_sessions(spark, tables_dir, start, end), ["source", "medium"])
+
+
+def campaign_performance(spark, tables_dir, start=None, end=None):
+    return segments.performance_by(load_sessions(spark, tables_dir, start, end), ["campaign"])
+
+
 def daily_conversion_trend(spark, tables_dir, start=None, end=None):
     return segments.daily_conversion_trend(load_sessions(spark, tables_dir, start, end))
 
