@@ -18,6 +18,10 @@ from funnelscope.sources.schema import SESSION_COLUMNS, SESSION_SCHEMA, check_se
 # Upper bound on rows per written file, so a busy day becomes several files.
 MAX_RECORDS_PER_FILE = 5_000_000
 
+# Most days whose per-day piece counts are broadcast to the writing tasks
+# (one short row per day, a few megabytes at this bound).
+MAX_BROADCAST_DAYS = 100_000
+
 
 def read_sessions(spark: SparkSession, path: str | list[str], validate: bool = True) -> DataFrame:
     """Read session shards at ``path`` (a file, folder or glob) as one typed table.
@@ -47,18 +51,42 @@ def date_range(sessions: DataFrame, start: str | None = None, end: str | None =
     return sessions if cond is None else sessions.where(cond)
 
 
-def write_sessions_by_day(sessions: DataFrame, out_dir: str) -> None:
+def day_pieces(sessions: DataFrame, rows_per_piece: int = MAX_RECORDS_PER_FILE) -> DataFrame:
+    """How many write tasks each day's rows are spread over: one per ``rows_per_piece`` rows.
+
+    Counting rows per day reads only the ``date`` column, so this pass costs a
+    small fraction of a full read.
+    """
+    return sessions.groupBy(measures.DATE).agg(F.count(F.lit(1)).alias("_rows")).select(
+        measures.DATE,
+        F.greatest(F.lit(1).cast("long"), F.ceil(F.col("_rows") / F.lit(rows_per_piece))).alias("_pieces"),
+    )
+
+
+def write_sessions_by_day(
+    sessions: DataFrame, out_dir: str, rows_per_piece: int = MAX_RECORDS_PER_FILE
+) -> None:
     """Write sessions as Parquet partitioned by ``date``, replacing those days.
 
-    Rows are range-partitioned on (date, visitId) first, so each task writes
-    one contiguous slice of one or two days: files stay large and few even
-    when late rows scatter days across the input, and a busy day is split
-    over several tasks instead of landing in one. Only the days present in
-    ``sessions`` are replaced, so a rerun over the same input rewrites its
-    folders rather than adding copies.
+    Each day is split into pieces of about ``rows_per_piece`` rows by a hash
+    of ``visitId``, and rows are shuffled once on (date, piece): a busy day is
+    written by several tasks instead of one, a quiet day by one task into one
+    file, and late rows that scatter days across the input still land with
+    their day. The per-day piece counts are one row per day; they are
+    broadcast when there are at most :data:`MAX_BROADCAST_DAYS` days and
+    joined by a shuffle otherwise. Only the days present in ``sessions`` are
+    replaced, so a rerun over the same input rewrites its folders rather than
+    adding copies.
     """
+    pieces = day_pieces(sessions, rows_per_piece)
+    if pieces.count() <= MAX_BROADCAST_DAYS:
+        pieces = F.broadcast(pieces)
+    piece = F.pmod(F.xxhash64("visitId"), F.coalesce(F.col("_pieces"), F.lit(1).cast("long")))
     (
-        sessions.repartitionByRange(measures.DATE, "visitId")
+        sessions.join(pieces, on=measures.DATE, how="left")
+        .withColumn("_piece", piece)
+        .repartition(measures.DATE, "_piece")
+        .select(*SESSION_COLUMNS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)

@@ -56,6 +56,19 @@ def test_load_session_shards_keeps_rows_and_replaces_on_rerun(spark, scratch_dir
     assert again.where(F.col("date") == "20240315").count() == raw.where(F.col("date") == "20240315").count()
 
 
+def test_busy_days_are_split_over_several_files(spark, scratch_dir, sf001):
+    out = os.path.join(scratch_dir, "pieces")
+    raw = sessions.read_sessions(spark, _web_sessions(sf001))
+    per_day = {r.date: r["count"] for r in raw.groupBy("date").count().collect()}
+    sessions.write_sessions_by_day(raw, out, rows_per_piece=20)
+    stored = sessions.read_sessions_by_day(spark, out)
+    assert stored.exceptAll(raw).count() == 0 and raw.exceptAll(stored).count() == 0
+    busiest = max(per_day, key=per_day.get)
+    files = [f for f in os.listdir(os.path.join(out, f"date={busiest}")) if f.endswith(".parquet")]
+    assert per_day[busiest] > 20
+    assert 2 <= len(files) <= -(-per_day[busiest] // 20)
+
+
 def test_latest_copies_keeps_newest_and_reruns_cleanly(spark, scratch_dir):
     import datetime as dt
 
