@@ -103,11 +103,27 @@ def step_visitors_stream(sessions: DataFrame, steps: Sequence[Step] = CHECKOUT_S
     pairs = sessions.where(measures.visitor().isNotNull()).select(
         measures.VISITOR, F.explode(reached).alias("step_order")
     )
-    return pairs.dropDuplicates([measures.VISITOR, "step_order"]).groupBy("step_order").agg(
+    thinned = pairs.mapInPandas(_distinct_pairs, schema=PAIR_SCHEMA)
+    return thinned.dropDuplicates([measures.VISITOR, "step_order"]).groupBy("step_order").agg(
         F.count(F.lit(1)).alias("users")
     )
 
 
+PAIR_SCHEMA = f"{measures.VISITOR} string, step_order long"
+
+
+def _distinct_pairs(batches):
+    """Drop repeated (visitor, step) pairs within each Arrow batch of a task.
+
+    Streaming de-duplication shuffles every row to the task owning its key, so
+    a visitor with a large share of all sessions would send all of them to one
+    task. Thinning each batch first leaves at most one row per pair and batch
+    to shuffle; the stateful de-duplication after it stays exact.
+    """
+    for pdf in batches:
+        yield pdf.drop_duplicates()
+
+
 def funnel_from_step_visitors(counts: DataFrame, steps: Sequence[Step] = CHECKOUT_STEPS) -> DataFrame:
     """The global funnel from stored (step_order, users) rows; missing steps count 0."""
     row = counts.agg(
