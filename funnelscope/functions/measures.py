@@ -16,6 +16,8 @@ DATE = "date"
 # Segment dimensions: short name -> nested session field.
 DIMENSIONS = {
     "device": "device.deviceCategory",
+    "browser": "device.browser",
+    "operating_system": "device.operatingSystem",
     "medium": "trafficSource.medium",
     "source": "trafficSource.source",
     "campaign": "trafficSource.campaign",

@@ -32,6 +32,8 @@ from funnelscope.operators.rollup import segment_totals, step_column, visitor_ro
 # Output column name of each dimension in segment reports.
 SEGMENT_LABELS = {
     "device": "device_type",
+    "browser": "browser",
+    "operating_system": "operating_system",
     "medium": "traffic_medium",
     "country": "country",
     "date": "date",

@@ -101,6 +101,16 @@ def device_medium_performance(spark, tables_dir, start=None, end=None):
     return segments.performance_by(load_sessions(spark, tables_dir, start, end), ["device", "medium"])
 
 
+def device_browser_performance(spark, tables_dir, start=None, end=None):
+    """Where a device's conversion gap sits: all measures per device category and browser."""
+    return segments.performance_by(load_sessions(spark, tables_dir, start, end), ["device", "browser"])
+
+
+def device_os_performance(spark, tables_dir, start=None, end=None):
+    """All measures per device category and operating system."""
+    return segments.performance_by(load_sessions(spark, tables_dir, start, end), ["device", "operating_system"])
+
+
 def country_performance(spark, tables_dir, start=None, end=None):
     return segments.performance_by(load_sessions(spark, tables_dir, start, end), ["country"])
 
