@@ -283,8 +283,8 @@ def checkout_opportunity(spark, tables_dir, start=None, end=None):
     return opportunities.checkout_opportunity(load_sessions(spark, tables_dir, start, end))
 
 
-def channel_opportunity(spark, tables_dir, start=None, end=None, segment="affiliate", benchmark="(none)"):
-    return opportunities.channel_opportunity(load_sessions(spark, tables_dir, start, end), segment, benchmark)
+def channel_opportunity(spark, tables_dir, start=None, end=None, segment="affiliate", benchmark="(none)", base="sessions"):
+    return opportunities.channel_opportunity(load_sessions(spark, tables_dir, start, end), segment, benchmark, base)
 
 
 def device_opportunity(spark, tables_dir, start=None, end=None, segment="mobile", benchmark="desktop"):
