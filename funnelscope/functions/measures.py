@@ -42,10 +42,58 @@ def week_start() -> Column:
     return F.date_format(monday, "yyyyMMdd")
 
 
+def iso_weekday() -> Column:
+    """ISO day of the week of the session's local day: 1 is Monday, 7 is Sunday.
+
+    Calendar arithmetic on the ``date`` text; invalid text gives NULL.
+    """
+    day = F.try_to_date(F.col(DATE), "yyyyMMdd")
+    return ((F.dayofweek(day) + F.lit(5)) % F.lit(7) + F.lit(1)).cast("int")
+
+
+# The store's calendar is UTC-8 with no daylight saving: the offset, in hours.
+STORE_UTC_OFFSET_HOURS = -8
+
+_MICROS_PER_HOUR = 3_600_000_000
+
+
+def local_hour() -> Column:
+    """Hour of the day (0 to 23) at which the visit began, on the store's clock.
+
+    Taken from the epoch microseconds of ``visitStartTime``, so the session
+    time zone plays no part; a NULL start time gives NULL.
+    """
+    hours = F.floor(F.unix_micros(F.col("visitStartTime")) / F.lit(_MICROS_PER_HOUR))
+    return F.pmod(hours + F.lit(STORE_UTC_OFFSET_HOURS), F.lit(24)).cast("int")
+
+
+def landing_page() -> Column:
+    """Path of the page the visit landed on: its hit with the lowest ``hitNumber``.
+
+    Hits without a number are skipped; among hits sharing the lowest number
+    the smallest path wins, a NULL path only when every such path is NULL.
+    A visit with no numbered hit has NULL. Reads only the ``hitNumber`` and
+    ``page.pagePath`` leaves of the hits, and never explodes them.
+    """
+    numbered = F.filter(F.col("hits"), lambda h: h["hitNumber"].isNotNull())
+    keyed = F.transform(
+        numbered,
+        lambda h: F.struct(
+            h["hitNumber"].alias("n"),
+            h["page"]["pagePath"].isNull().alias("no_path"),
+            h["page"]["pagePath"].alias("path"),
+        ),
+    )
+    return F.array_min(keyed).getField("path")
+
+
 # Segment dimensions computed from session fields: short name -> expression.
 DERIVED_DIMENSIONS = {
     "visit_type": visit_type,
     "week": week_start,
+    "weekday": iso_weekday,
+    "local_hour": local_hour,
+    "landing_page": landing_page,
 }
 
 

@@ -41,8 +41,14 @@ SEGMENT_LABELS = {
     "campaign": "campaign",
     "visit_type": "visit_type",
     "week": "week_start",
+    "weekday": "iso_weekday",
+    "local_hour": "local_hour",
+    "landing_page": "landing_page",
 }
 
+# English day names in ISO order, Monday (1) to Sunday (7).
+WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+
 # Sketch size of the approximate distinct counts: 2^14 buckets per sketch.
 APPROX_LG_K = 14
 
@@ -233,6 +239,35 @@ def weekly_conversion_trend(sessions: DataFrame) -> DataFrame:
     ).orderBy(F.col("week_start").asc_nulls_last())
 
 
+def weekday_conversion(sessions: DataFrame) -> DataFrame:
+    """All measures per day of the week of the local calendar, Monday first.
+
+    Visitors are distinct within the weekday, across all weeks of the range.
+    """
+    p = segment_performance(sessions, ["weekday"])
+    names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
+    return p.select(
+        "iso_weekday",
+        F.element_at(names, F.col("iso_weekday")).alias("weekday"),
+        *[c for c in p.columns if c != "iso_weekday"],
+    ).orderBy(F.col("iso_weekday").asc_nulls_last())
+
+
+def hourly_conversion(sessions: DataFrame) -> DataFrame:
+    """All measures per hour of the day at which visits began, on the store's clock."""
+    return performance_by(sessions, ["local_hour"])
+
+
+def landing_page_performance(sessions: DataFrame) -> DataFrame:
+    """All measures per landing page; most sessions first, then page path.
+
+    Visits with no numbered hit form the NULL landing page row.
+    """
+    return segment_performance(sessions, ["landing_page"]).orderBy(
+        F.col("total_sessions").desc(), F.col("landing_page").asc_nulls_last()
+    )
+
+
 def visit_type_conversion(sessions: DataFrame) -> DataFrame:
     """First visits against returning visits: conversion, revenue and funnel ends.
 

@@ -131,6 +131,18 @@ def weekly_conversion_trend(spark, tables_dir, start=None, end=None):
     return segments.weekly_conversion_trend(load_sessions(spark, tables_dir, start, end))
 
 
+def weekday_conversion(spark, tables_dir, start=None, end=None):
+    return segments.weekday_conversion(load_sessions(spark, tables_dir, start, end))
+
+
+def hourly_conversion(spark, tables_dir, start=None, end=None):
+    return segments.hourly_conversion(load_sessions(spark, tables_dir, start, end))
+
+
+def landing_page_performance(spark, tables_dir, start=None, end=None):
+    return segments.landing_page_performance(load_sessions(spark, tables_dir, start, end))
+
+
 def new_vs_returning_conversion(spark, tables_dir, start=None, end=None):
     return segments.visit_type_conversion(load_sessions(spark, tables_dir, start, end))
 

@@ -1,6 +1,9 @@
-"""Derived segment dimensions: ISO week of the local day, and first against returning visits."""
+"""Derived segment dimensions: week, weekday and hour of the local calendar, landing page, visit type."""
+
+import datetime as dt
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from funnelscope.functions import measures
 from funnelscope.operators import segments
@@ -63,3 +66,62 @@ def test_weekly_trend_sums_days_and_counts_visitors_once(spark):
     ]
     assert out.columns[0] == "week_start"
     assert out.where(F.col("week_start").isNull()).count() == 0
+
+
+def test_iso_weekday_of_the_local_day(spark):
+    days = [
+        ("20240101", 1),  # a Monday
+        ("20240107", 7),  # a Sunday
+        ("20240229", 4),  # leap day, a Thursday
+        ("20240230", None),  # not a calendar day
+        ("", None),
+    ]
+    df = spark.createDataFrame([(d,) for d, _ in days], "date string")
+    got = [tuple(r) for r in df.select("date", measures.iso_weekday().alias("w")).collect()]
+    assert got == days
+
+
+def test_local_hour_ignores_the_session_time_zone(spark):
+    utc = dt.timezone.utc
+    starts = [
+        (dt.datetime(2024, 1, 1, 0, 30, tzinfo=utc), 16),  # UTC midnight is 16:00 the day before
+        (dt.datetime(2024, 1, 1, 8, 0, tzinfo=utc), 0),
+        (dt.datetime(2024, 7, 1, 7, 59, 59, tzinfo=utc), 23),  # no daylight saving
+        (dt.datetime(1969, 12, 31, 23, 0, tzinfo=utc), 15),  # before the epoch
+        (None, None),
+    ]
+    schema = T.StructType([T.StructField("visitStartTime", T.TimestampType())])
+    df = spark.createDataFrame([(t,) for t, _ in starts], schema)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Asia/Kolkata", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = [r.h for r in df.select(measures.local_hour().alias("h")).collect()]
+            assert got == [h for _, h in starts], zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_landing_page_is_the_lowest_numbered_hit(spark):
+    hit = T.StructType(
+        [
+            T.StructField("hitNumber", T.LongType()),
+            T.StructField("page", T.StructType([T.StructField("pagePath", T.StringType())])),
+        ]
+    )
+    schema = T.StructType([T.StructField("hits", T.ArrayType(hit))])
+    cases = [
+        ([(3, ("/c",)), (1, ("/a",)), (2, ("/b",))], "/a"),  # stored out of order
+        ([(None, ("/z",)), (5, ("/e",))], "/e"),  # unnumbered hits are skipped
+        ([(1, ("/y",)), (1, ("/x",))], "/x"),  # a tie goes to the smallest path
+        ([(1, (None,)), (1, ("/p",))], "/p"),  # a NULL path loses a tie
+        ([(1, (None,)), (2, ("/q",))], None),  # the first page may have no path
+        ([(1, None)], None),  # nor a page at all
+        ([None, (2, ("/n",))], "/n"),  # NULL hits are skipped
+        ([(None, ("/u",))], None),  # no numbered hit
+        ([], None),
+        (None, None),
+    ]
+    df = spark.createDataFrame([(h,) for h, _ in cases], schema)
+    got = [r.p for r in df.select(measures.landing_page().alias("p")).collect()]
+    assert got == [p for _, p in cases]
