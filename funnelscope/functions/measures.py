@@ -75,13 +75,16 @@ def landing_page() -> Column:
     A visit with no numbered hit has NULL. Reads only the ``hitNumber`` and
     ``page.pagePath`` leaves of the hits, and never explodes them.
     """
-    numbered = F.filter(F.col("hits"), lambda h: h["hitNumber"].isNotNull())
+    # Extract the two leaves before any lambda: a lambda over whole hits would
+    # make the scan read every field of every hit.
+    pairs = F.arrays_zip(F.col("hits.hitNumber"), F.col("hits.page.pagePath"))
+    numbered = F.filter(pairs, lambda h: h["hitNumber"].isNotNull())
     keyed = F.transform(
         numbered,
         lambda h: F.struct(
             h["hitNumber"].alias("n"),
-            h["page"]["pagePath"].isNull().alias("no_path"),
-            h["page"]["pagePath"].alias("path"),
+            h["pagePath"].isNull().alias("no_path"),
+            h["pagePath"].alias("path"),
         ),
     )
     return F.array_min(keyed).getField("path")
