@@ -69,10 +69,14 @@ def write_sessions_by_day(
     """Write sessions as Parquet partitioned by ``date``, replacing those days.
 
     Each day is split into pieces of about ``rows_per_piece`` rows by a hash
-    of ``visitId``, and rows are shuffled once on (date, piece): a busy day is
-    written by several tasks instead of one, a quiet day by one task into one
-    file, and late rows that scatter days across the input still land with
-    their day. The per-day piece counts are one row per day; they are
+    of ``visitId`` and the input split the row was read from, and rows are
+    shuffled once on (date, piece): a busy day is written by several tasks
+    instead of one, a quiet day by one task into one file, and late rows that
+    scatter days across the input still land with their day. Hashing the
+    split as well spreads the copies of a much-repeated visit over the
+    pieces, which a hash of ``visitId`` alone would send to one task; the
+    split index is the same when a lost task is rerun, so reruns send every
+    row to the same piece. The per-day piece counts are one row per day; they are
     broadcast when there are at most :data:`MAX_BROADCAST_DAYS` days and
     joined by a shuffle otherwise. Only the days present in ``sessions`` are
     replaced, so a rerun over the same input rewrites its folders rather than
@@ -81,7 +85,8 @@ def write_sessions_by_day(
     pieces = day_pieces(sessions, rows_per_piece)
     if pieces.count() <= MAX_BROADCAST_DAYS:
         pieces = F.broadcast(pieces)
-    piece = F.pmod(F.xxhash64("visitId"), F.coalesce(F.col("_pieces"), F.lit(1).cast("long")))
+    spread = F.xxhash64("visitId", F.spark_partition_id())
+    piece = F.pmod(spread, F.coalesce(F.col("_pieces"), F.lit(1).cast("long")))
     (
         sessions.join(pieces, on=measures.DATE, how="left")
         .withColumn("_piece", piece)

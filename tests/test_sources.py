@@ -69,6 +69,28 @@ def test_busy_days_are_split_over_several_files(spark, scratch_dir, sf001):
     assert 2 <= len(files) <= -(-per_day[busiest] // 20)
 
 
+def test_copies_of_one_visit_are_written_by_several_tasks(spark, scratch_dir):
+    # Made-up visit delivered 400 times, read from eight input splits.
+    hot = session(1, "hot", "20240105", "desktop", "(none)", "US", ["2"], None, None)
+    rows = [hot] * 400 + [session(2, "other", "20240105", "mobile", "organic", "CA", ["2", "3"], 1, 5_000_000)]
+    raw = sessions_df(spark, rows).repartition(8)
+    out = os.path.join(scratch_dir, "hot")
+    # At this size adaptive execution would merge all pieces into one task;
+    # at real sizes each piece is far above its merge target.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sessions.write_sessions_by_day(raw, out, rows_per_piece=50)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    stored = sessions.read_sessions_by_day(spark, out)
+    assert stored.exceptAll(raw).count() == 0 and raw.exceptAll(stored).count() == 0
+    day = os.path.join(out, "date=20240105")
+    files = [os.path.join(day, f) for f in os.listdir(day) if f.endswith(".parquet")]
+    largest = max(spark.read.parquet(f).count() for f in files)
+    assert 2 <= len(files) <= 9
+    assert largest <= 200
+
+
 def test_latest_copies_keeps_newest_and_reruns_cleanly(spark, scratch_dir):
     import datetime as dt
 
