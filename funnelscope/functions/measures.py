@@ -90,6 +90,23 @@ def landing_page() -> Column:
     return F.array_min(keyed).getField("path")
 
 
+# Lower bounds of the session depth buckets, in pageviews: 1, 2-3, 4-7, 8-15, 16-31, 32+.
+DEPTH_FLOORS = (1, 2, 4, 8, 16, 32)
+
+
+def depth_floor() -> Column:
+    """Lower bound of the session's depth bucket, from ``totals.pageviews``.
+
+    Buckets double in width (see :data:`DEPTH_FLOORS`); fewer than one
+    pageview is bucket 0 and a NULL count gives NULL.
+    """
+    pv = F.col("totals.pageviews")
+    out = F.when(pv < F.lit(DEPTH_FLOORS[0]), F.lit(0))
+    for lo in reversed(DEPTH_FLOORS):
+        out = out.when(pv >= F.lit(lo), F.lit(lo))
+    return out.cast("int")
+
+
 # Segment dimensions computed from session fields: short name -> expression.
 DERIVED_DIMENSIONS = {
     "visit_type": visit_type,
@@ -97,6 +114,7 @@ DERIVED_DIMENSIONS = {
     "weekday": iso_weekday,
     "local_hour": local_hour,
     "landing_page": landing_page,
+    "depth": depth_floor,
 }
 
 

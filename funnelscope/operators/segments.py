@@ -44,6 +44,7 @@ SEGMENT_LABELS = {
     "weekday": "iso_weekday",
     "local_hour": "local_hour",
     "landing_page": "landing_page",
+    "depth": "min_pageviews",
 }
 
 # English day names in ISO order, Monday (1) to Sunday (7).
@@ -268,6 +269,56 @@ def landing_page_performance(sessions: DataFrame) -> DataFrame:
     )
 
 
+def _depth_label(floor: Column) -> Column:
+    """``1``, ``2-3``, ... ``32+`` for a depth bucket's lower bound; ``0`` below one pageview."""
+    out = F.when(floor == F.lit(0), F.lit("0"))
+    floors = measures.DEPTH_FLOORS
+    for lo, hi in zip(floors, floors[1:]):
+        text = str(lo) if hi - 1 == lo else f"{lo}-{hi - 1}"
+        out = out.when(floor == F.lit(lo), F.lit(text))
+    return out.when(floor == F.lit(floors[-1]), F.lit(f"{floors[-1]}+"))
+
+
+def depth_conversion(sessions: DataFrame) -> DataFrame:
+    """All measures per session depth bucket (pageviews 1, 2-3, 4-7, 8-15, 16-31, 32+).
+
+    Sessions with no recorded pageview count form the NULL bucket, last.
+    """
+    p = segment_performance(sessions, ["depth"])
+    return p.select(
+        "min_pageviews",
+        _depth_label(F.col("min_pageviews")).alias("depth"),
+        *[c for c in p.columns if c != "min_pageviews"],
+    ).orderBy(F.col("min_pageviews").asc_nulls_last())
+
+
+def repeat_purchase_rate(sessions: DataFrame) -> DataFrame:
+    """One row: visitors who bought, visitors who bought in two or more visits, and their share.
+
+    A visit with a transaction is a purchase visit; a visitor's purchase visits
+    are counted in one visitor-keyed aggregation (map-side partial counts, so
+    a visitor with a large share of all rows moves as one row per task).
+    Sessions with no visitor id are not visitors and are left out.
+    """
+    per_visitor = (
+        sessions.where(measures.visitor().isNotNull())
+        .groupBy(measures.VISITOR)
+        .agg(F.count_if(measures.purchased()).alias("_buys"))
+    )
+    totals = per_visitor.agg(
+        F.count_if(F.col("_buys") >= 1).alias("purchasers"),
+        F.count_if(F.col("_buys") >= 2).alias("repeat_purchasers"),
+        F.coalesce(F.sum("_buys"), F.lit(0).cast("long")).alias("purchase_visits"),
+    )
+    return totals.select(
+        "purchasers",
+        "repeat_purchasers",
+        percent_r2(F.col("repeat_purchasers"), F.col("purchasers")).alias("repeat_rate_pct"),
+        "purchase_visits",
+        r2(F.col("purchase_visits"), F.col("purchasers")).alias("visits_per_purchaser"),
+    )
+
+
 def visit_type_conversion(sessions: DataFrame) -> DataFrame:
     """First visits against returning visits: conversion, revenue and funnel ends.
 

@@ -143,6 +143,14 @@ def landing_page_performance(spark, tables_dir, start=None, end=None):
     return segments.landing_page_performance(load_sessions(spark, tables_dir, start, end))
 
 
+def depth_conversion(spark, tables_dir, start=None, end=None):
+    return segments.depth_conversion(load_sessions(spark, tables_dir, start, end))
+
+
+def repeat_purchase_rate(spark, tables_dir, start=None, end=None):
+    return segments.repeat_purchase_rate(load_sessions(spark, tables_dir, start, end))
+
+
 def new_vs_returning_conversion(spark, tables_dir, start=None, end=None):
     return segments.visit_type_conversion(load_sessions(spark, tables_dir, start, end))
 

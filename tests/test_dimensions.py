@@ -125,3 +125,46 @@ def test_landing_page_is_the_lowest_numbered_hit(spark):
     df = spark.createDataFrame([(h,) for h, _ in cases], schema)
     got = [r.p for r in df.select(measures.landing_page().alias("p")).collect()]
     assert got == [p for _, p in cases]
+
+
+def _with_pageviews(row, pageviews):
+    totals = row[9]
+    return row[:9] + ((totals[0], pageviews) + totals[2:],) + row[10:]
+
+
+def test_depth_buckets_double_in_width(spark):
+    # Made-up sessions, one per pageview count.
+    counts = [0, 1, 2, 3, 4, 7, 8, 31, 32, 500, None]
+    rows = [
+        _with_pageviews(session(i, f"v{i}", "20240105", "desktop", "organic", "US", ["2"], None, None), pv)
+        for i, pv in enumerate(counts)
+    ]
+    out = segments.depth_conversion(sessions_df(spark, rows))
+    got = [(r.min_pageviews, r.depth, r.total_sessions) for r in out.collect()]
+    assert got == [
+        (0, "0", 1),
+        (1, "1", 1),
+        (2, "2-3", 2),
+        (4, "4-7", 2),
+        (8, "8-15", 1),
+        (16, "16-31", 1),
+        (32, "32+", 2),
+        (None, None, 1),
+    ]
+
+
+def test_repeat_purchase_rate_counts_visits_not_transactions(spark):
+    # Made-up visitors: "a" buys twice in one visit and once in another,
+    # "b" buys once, "c" never buys; a visit with no visitor id buys and is left out.
+    rows = [
+        session(1, "a", "20240105", "desktop", "organic", "US", ["2"], 2, 10_000_000),
+        session(2, "a", "20240106", "desktop", "organic", "US", ["2"], 1, 5_000_000),
+        session(3, "b", "20240106", "mobile", "(none)", "US", [], 1, None),
+        session(4, "b", "20240107", "mobile", "(none)", "US", [], 0, None),
+        session(5, "c", "20240107", "mobile", "(none)", "US", ["2"], None, None),
+        session(6, None, "20240107", "mobile", "(none)", "US", ["2"], 3, 1_000_000),
+    ]
+    got = [tuple(r) for r in segments.repeat_purchase_rate(sessions_df(spark, rows)).collect()]
+    assert got == [(2, 1, 50.0, 3, 1.5)]
+    empty = segments.repeat_purchase_rate(sessions_df(spark, []))
+    assert [tuple(r) for r in empty.collect()] == [(0, 0, None, 0, None)]
