@@ -48,18 +48,22 @@ def _export(spark: SparkSession, report: DataFrame, name: str, out_dir: str | No
 
 
 def dataset_overview(spark, tables_dir, start=None, end=None):
+    """Sessions, distinct visitors, and first and last day of the selected sessions."""
     return segments.dataset_overview(load_sessions(spark, tables_dir, start, end))
 
 
 def device_session_share(spark, tables_dir, start=None, end=None):
+    """Each device category's share of all sessions, most sessions first."""
     return segments.session_share(load_sessions(spark, tables_dir, start, end), "device")
 
 
 def medium_session_share(spark, tables_dir, start=None, end=None):
+    """Each traffic medium's share of all sessions, most sessions first."""
     return segments.session_share(load_sessions(spark, tables_dir, start, end), "medium")
 
 
 def country_session_share(spark, tables_dir, start=None, end=None):
+    """Each country's share of all sessions, most sessions first."""
     return segments.session_share(load_sessions(spark, tables_dir, start, end), "country")
 
 
@@ -67,37 +71,45 @@ def country_session_share(spark, tables_dir, start=None, end=None):
 
 
 def overall_conversion(spark, tables_dir, start=None, end=None):
+    """One row: sessions, transactions, conversion rate and revenue."""
     return segments.overall_conversion(load_sessions(spark, tables_dir, start, end))
 
 
 def medium_conversion(spark, tables_dir, start=None, end=None):
+    """Sessions, transactions and conversion rate per traffic medium, most sessions first."""
     return segments.medium_conversion(load_sessions(spark, tables_dir, start, end))
 
 
 def device_performance(spark, tables_dir, start=None, end=None, out_dir=None):
+    """All session measures per device category, highest revenue first; exported as CSV."""
     report = segments.device_performance(load_sessions(spark, tables_dir, start, end))
     return _export(spark, report, "device_performance", out_dir)
 
 
 def medium_revenue(spark, tables_dir, start=None, end=None, out_dir=None):
+    """Conversion and revenue per traffic medium, best conversion first; exported as CSV."""
     report = segments.medium_revenue(load_sessions(spark, tables_dir, start, end))
     return _export(spark, report, "medium_revenue", out_dir)
 
 
 def country_conversion(spark, tables_dir, start=None, end=None, sessions_over=200, out_dir=None):
+    """Conversion and revenue per country above a session floor, highest revenue first; exported as CSV."""
     report = segments.country_conversion(load_sessions(spark, tables_dir, start, end), sessions_over)
     return _export(spark, report, "country_conversion", out_dir)
 
 
 def top_device_medium_segments(spark, tables_dir, start=None, end=None, sessions_over=200, k=10):
+    """The k best-converting device and medium pairs above a session floor."""
     return segments.top_segments(load_sessions(spark, tables_dir, start, end), ("device", "medium"), sessions_over, k)
 
 
 def segment_extremes(spark, tables_dir, start=None, end=None, sessions_over=200):
+    """The best and the worst converting device and medium pair above a session floor."""
     return segments.segment_extremes(load_sessions(spark, tables_dir, start, end), ("device", "medium"), sessions_over)
 
 
 def device_medium_performance(spark, tables_dir, start=None, end=None):
+    """All session measures per device category and traffic medium."""
     return segments.performance_by(load_sessions(spark, tables_dir, start, end), ["device", "medium"])
 
 
@@ -112,86 +124,107 @@ def device_os_performance(spark, tables_dir, start=None, end=None):
 
 
 def country_performance(spark, tables_dir, start=None, end=None):
+    """All session measures per country."""
     return segments.performance_by(load_sessions(spark, tables_dir, start, end), ["country"])
 
 
 def source_medium_performance(spark, tables_dir, start=None, end=None):
+    """All session measures per traffic source and medium pair."""
     return segments.performance_by(load_sessions(spark, tables_dir, start, end), ["source", "medium"])
 
 
 def campaign_performance(spark, tables_dir, start=None, end=None):
+    """All session measures per campaign name, exactly as exported."""
     return segments.performance_by(load_sessions(spark, tables_dir, start, end), ["campaign"])
 
 
 def daily_conversion_trend(spark, tables_dir, start=None, end=None):
+    """Sessions, visitors, transactions, conversion, revenue and order value per day."""
     return segments.daily_conversion_trend(load_sessions(spark, tables_dir, start, end))
 
 
 def weekly_conversion_trend(spark, tables_dir, start=None, end=None):
+    """The daily trend rolled up to ISO weeks of the local calendar, keyed by their Monday."""
     return segments.weekly_conversion_trend(load_sessions(spark, tables_dir, start, end))
 
 
 def weekday_conversion(spark, tables_dir, start=None, end=None):
+    """All session measures per ISO day of the week of the local calendar, Monday first."""
     return segments.weekday_conversion(load_sessions(spark, tables_dir, start, end))
 
 
 def hourly_conversion(spark, tables_dir, start=None, end=None):
+    """All session measures per hour of the day, on the store's clock."""
     return segments.hourly_conversion(load_sessions(spark, tables_dir, start, end))
 
 
 def landing_page_performance(spark, tables_dir, start=None, end=None):
+    """All session measures per landing page, most sessions first."""
     return segments.landing_page_performance(load_sessions(spark, tables_dir, start, end))
 
 
 def depth_conversion(spark, tables_dir, start=None, end=None):
+    """All session measures per session depth bucket of pageviews."""
     return segments.depth_conversion(load_sessions(spark, tables_dir, start, end))
 
 
 def repeat_purchase_rate(spark, tables_dir, start=None, end=None):
+    """Visitors who bought, those who bought in two or more visits, and their share."""
     return segments.repeat_purchase_rate(load_sessions(spark, tables_dir, start, end))
 
 
 def new_vs_returning_conversion(spark, tables_dir, start=None, end=None):
+    """First visits against returning visits: conversion, revenue and funnel ends."""
     return segments.visit_type_conversion(load_sessions(spark, tables_dir, start, end))
 
 
 def device_conversion_per_user(spark, tables_dir, start=None, end=None):
+    """Transactions per distinct visitor, revenue and order value per device category."""
     return segments.conversion_per_user(load_sessions(spark, tables_dir, start, end), "device")
 
 
 def medium_conversion_per_user(spark, tables_dir, start=None, end=None):
+    """Transactions per distinct visitor, revenue and order value per traffic medium."""
     return segments.conversion_per_user(load_sessions(spark, tables_dir, start, end), "medium")
 
 
 def device_revenue_imbalance(spark, tables_dir, start=None, end=None):
+    """Each device category's session share against its revenue share."""
     return segments.revenue_imbalance(load_sessions(spark, tables_dir, start, end), "device")
 
 
 def medium_revenue_imbalance(spark, tables_dir, start=None, end=None):
+    """Each traffic medium's session share against its revenue share."""
     return segments.revenue_imbalance(load_sessions(spark, tables_dir, start, end), "medium")
 
 
 def country_revenue_concentration(spark, tables_dir, start=None, end=None):
+    """Each country's share of sessions and of revenue."""
     return segments.revenue_concentration(load_sessions(spark, tables_dir, start, end), "country")
 
 
 def device_conversion_gap(spark, tables_dir, start=None, end=None, benchmark="desktop"):
+    """Benchmark device conversion over each device category's conversion."""
     return segments.conversion_gap(load_sessions(spark, tables_dir, start, end), "device", benchmark)
 
 
 def medium_conversion_gap(spark, tables_dir, start=None, end=None, benchmark="(none)"):
+    """Benchmark medium conversion over each traffic medium's conversion."""
     return segments.conversion_gap(load_sessions(spark, tables_dir, start, end), "medium", benchmark)
 
 
 def zero_conversion_countries(spark, tables_dir, start=None, end=None, sessions_over=500):
+    """Countries above a session floor with no transactions."""
     return segments.zero_conversion_segments(load_sessions(spark, tables_dir, start, end), "country", sessions_over)
 
 
 def approx_device_unique_users(spark, tables_dir, start=None, end=None):
+    """Estimated distinct visitors per device category, from HLL sketches."""
     return segments.approx_unique_users(load_sessions(spark, tables_dir, start, end), "device")
 
 
 def approx_country_unique_users(spark, tables_dir, start=None, end=None):
+    """Estimated distinct visitors per country, from HLL sketches."""
     return segments.approx_unique_users(load_sessions(spark, tables_dir, start, end), "country")
 
 
@@ -199,57 +232,70 @@ def approx_country_unique_users(spark, tables_dir, start=None, end=None):
 
 
 def checkout_funnel(spark, tables_dir, start=None, end=None):
+    """Distinct visitors at each of the four checkout steps, with share of the top step and drop-off."""
     return funnels.checkout_funnel(load_sessions(spark, tables_dir, start, end))
 
 
 def device_funnel(spark, tables_dir, start=None, end=None, out_dir=None):
+    """The checkout funnel per device category, each with its own baseline; exported as CSV."""
     report = funnels.segment_funnel(load_sessions(spark, tables_dir, start, end), ["device"])
     return _export(spark, report, "device_funnel", out_dir)
 
 
 def medium_funnel(spark, tables_dir, start=None, end=None):
+    """The checkout funnel per traffic medium, each with its own baseline."""
     return funnels.segment_funnel(load_sessions(spark, tables_dir, start, end), ["medium"])
 
 
 def country_funnel(spark, tables_dir, start=None, end=None):
+    """The checkout funnel per country, each with its own baseline."""
     return funnels.segment_funnel(load_sessions(spark, tables_dir, start, end), ["country"])
 
 
 def device_medium_funnel(spark, tables_dir, start=None, end=None):
+    """The checkout funnel per device category and traffic medium pair."""
     return funnels.segment_funnel(load_sessions(spark, tables_dir, start, end), ["device", "medium"])
 
 
 def configured_funnel(spark, tables_dir, start=None, end=None, funnel_name="checkout"):
+    """A funnel whose steps are read from the funnel_steps table."""
     return funnels.configured_funnel(
         load_sessions(spark, tables_dir, start, end), _definitions(spark, tables_dir), funnel_name
     )
 
 
 def medium_funnel_completion(spark, tables_dir, start=None, end=None):
+    """Product viewers, purchasers and their ratio per traffic medium."""
     return funnels.funnel_completion(load_sessions(spark, tables_dir, start, end), "medium")
 
 
 def funnel_completion_rate(spark, tables_dir, start=None, end=None):
+    """Product viewers, purchasers and their ratio over all sessions."""
     return funnels.funnel_completion(load_sessions(spark, tables_dir, start, end), None)
 
 
 def device_dropoff_profile(spark, tables_dir, start=None, end=None):
+    """Where each device category's funnel loses most, how flat its losses are, and its last loss."""
     return funnels.dropoff_profile(load_sessions(spark, tables_dir, start, end), "device")
 
 
 def medium_dropoff_profile(spark, tables_dir, start=None, end=None):
+    """Where each traffic medium's funnel loses most, how flat its losses are, and its last loss."""
     return funnels.dropoff_profile(load_sessions(spark, tables_dir, start, end), "medium")
 
 
 def country_dropoff_profile(spark, tables_dir, start=None, end=None, sessions_over=200):
+    """Where each country's funnel loses most, for countries above a session floor."""
     return funnels.dropoff_profile(load_sessions(spark, tables_dir, start, end), "country", sessions_over=sessions_over)
 
 
 def purchase_signal_audit(spark, tables_dir, start=None, end=None, action="7"):
+    """Buyers found by a hit action code against buyers found by session transactions."""
     return funnels.purchase_signal_audit(load_sessions(spark, tables_dir, start, end), action)
 
 
 def device_funnel_pivot(spark, tables_dir, start=None, end=None, values: Sequence[str] = ("desktop", "mobile", "tablet")):
+    """Step-by-device cross-tab of funnel visitors, missing cells 0."""
     return funnels.funnel_pivot(load_sessions(spark, tables_dir, start, end), "device", values)
 
 
@@ -258,14 +304,17 @@ MEDIA = ("(none)", "organic", "referral", "affiliate", "cpc", "cpm", "(not set)"
 
 
 def medium_funnel_pivot(spark, tables_dir, start=None, end=None, values: Sequence[str] = MEDIA):
+    """Step-by-medium cross-tab of funnel visitors, missing cells 0."""
     return funnels.funnel_pivot(load_sessions(spark, tables_dir, start, end), "medium", values)
 
 
 def approx_checkout_funnel(spark, tables_dir, start=None, end=None):
+    """The checkout funnel with visitors estimated from HLL sketches."""
     return funnels.approx_funnel(load_sessions(spark, tables_dir, start, end))
 
 
 def session_step_flags(spark, tables_dir, start=None, end=None):
+    """One row per session with a flag for each checkout step it reached."""
     return funnels.session_step_flags(load_sessions(spark, tables_dir, start, end))
 
 
@@ -281,15 +330,18 @@ def visitor_step_flags(spark, tables_dir, start=None, end=None, out_dir=None):
 
 
 def revenue_lost_by_step(spark, tables_dir, start=None, end=None):
+    """Visitors lost at each funnel transition, priced at the overall order value."""
     return opportunities.revenue_lost_by_step(load_sessions(spark, tables_dir, start, end))
 
 
 def funnel_overview(spark, tables_dir, start=None, end=None, out_dir=None):
+    """The checkout funnel with each step's lost visitors priced; exported as CSV."""
     report = opportunities.funnel_overview(load_sessions(spark, tables_dir, start, end))
     return _export(spark, report, "funnel_overview", out_dir)
 
 
 def headline_kpis(spark, tables_dir, start=None, end=None, out_dir=None):
+    """One row of headline figures: conversion, revenue, order value, checkout abandonment; exported as CSV."""
     report = opportunities.headline_kpis(load_sessions(spark, tables_dir, start, end))
     return _export(spark, report, "headline_kpis", out_dir)
 
@@ -300,18 +352,22 @@ def deduplicated_headline_kpis(spark, tables_dir, start=None, end=None):
 
 
 def checkout_opportunity(spark, tables_dir, start=None, end=None):
+    """Visitors who started checkout but did not buy, priced at the overall order value."""
     return opportunities.checkout_opportunity(load_sessions(spark, tables_dir, start, end))
 
 
 def channel_opportunity(spark, tables_dir, start=None, end=None, segment="affiliate", benchmark="(none)", base="sessions"):
+    """Revenue gained if a traffic medium completed purchases at a benchmark medium's rate."""
     return opportunities.channel_opportunity(load_sessions(spark, tables_dir, start, end), segment, benchmark, base)
 
 
 def device_opportunity(spark, tables_dir, start=None, end=None, segment="mobile", benchmark="desktop"):
+    """Revenue gained if a device category converted visitors at a benchmark device's rate."""
     return opportunities.device_opportunity(load_sessions(spark, tables_dir, start, end), segment, benchmark)
 
 
 def opportunity_summary(spark, tables_dir, start=None, end=None, out_dir=None):
+    """The opportunities ranked by value with their stored advice; exported as CSV."""
     report = opportunities.opportunity_summary(
         load_sessions(spark, tables_dir, start, end), _advice(spark, tables_dir)
     )
@@ -319,10 +375,12 @@ def opportunity_summary(spark, tables_dir, start=None, end=None, out_dir=None):
 
 
 def opportunity_total(spark, tables_dir, start=None, end=None):
+    """Sum of the opportunities' values."""
     return opportunities.opportunity_total(load_sessions(spark, tables_dir, start, end), _advice(spark, tables_dir))
 
 
 def recovery_scenarios(spark, tables_dir, start=None, end=None, percents: Sequence[int] = (10, 20, 100)):
+    """Checkout abandonment revenue recovered at assumed recovery rates."""
     return opportunities.recovery_scenarios(load_sessions(spark, tables_dir, start, end), percents)
 
 
@@ -345,10 +403,12 @@ def load_session_shards(spark, tables_dir, out_dir=None):
 
 
 def sessions_in_date_range(spark, tables_dir, start=None, end=None):
+    """The session rows of an inclusive day range, unchanged."""
     return load_sessions(spark, tables_dir, start, end)
 
 
 def flatten_hits(spark, tables_dir, start=None, end=None):
+    """One row per hit with its session's identifying columns."""
     return sessions.flatten_hits(load_sessions(spark, tables_dir, start, end))
 
 
@@ -359,10 +419,12 @@ def latest_session_copies(spark, tables_dir, out_dir=None):
 
 
 def hit_action_profile(spark, tables_dir, start=None, end=None):
+    """Per hit action code: hits, sessions, visitors, and visitors who bought."""
     return quality.hit_action_profile(load_sessions(spark, tables_dir, start, end))
 
 
 def session_quality_profile(spark, tables_dir, start=None, end=None):
+    """One row counting each data problem in the session table."""
     return quality.session_quality_profile(load_sessions(spark, tables_dir, start, end))
 
 
