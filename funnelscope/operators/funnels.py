@@ -42,6 +42,7 @@ FUNNEL_LABELS = {
     "campaign": "campaign",
     "visit_type": "visit_type",
     "week": "week_start",
+    "landing_page": "landing_page",
 }
 
 
@@ -157,6 +158,20 @@ def segment_funnel_from(
     )
 
 
+def landing_page_funnel(
+    sessions: DataFrame, sessions_over: int = 200, steps: Sequence[Step] = CHECKOUT_STEPS
+) -> DataFrame:
+    """The funnel per landing page with more than ``sessions_over`` sessions.
+
+    Shows which entry pages lose buyers on the way to purchase. The floor is
+    applied to the per-page rollup rows, before the funnel windows, so the
+    windows only see pages that pass it; each page's windows hold one row per
+    step however busy the page is.
+    """
+    counts = visitor_rollup(sessions, [["landing_page"]], steps).where(F.col("sessions") > F.lit(sessions_over))
+    return segment_funnel_from(counts, ["landing_page"], steps, "pct_of_page_top")
+
+
 def dropoff_profile(
     sessions: DataFrame,
     by: str = "device",

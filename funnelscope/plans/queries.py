@@ -257,6 +257,11 @@ def device_medium_funnel(spark, tables_dir, start=None, end=None):
     return funnels.segment_funnel(load_sessions(spark, tables_dir, start, end), ["device", "medium"])
 
 
+def landing_page_funnel(spark, tables_dir, start=None, end=None, sessions_over=200):
+    """The checkout funnel per landing page above a session floor."""
+    return funnels.landing_page_funnel(load_sessions(spark, tables_dir, start, end), sessions_over)
+
+
 def configured_funnel(spark, tables_dir, start=None, end=None, funnel_name="checkout"):
     """A funnel whose steps are read from the funnel_steps table."""
     return funnels.configured_funnel(
