@@ -27,6 +27,9 @@ WEIGHT_CYCLE = (1, 2, 3)
 MOST_COPIES = 3
 BINS = 1024
 SEED = 17
+# Up to so many sources their cuts, about 100 bytes each, are sent to every task, so that the
+# documents stay where they are; more sources are joined by a shuffle.
+BROADCAST_SOURCES = 50_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHT_CYCLE, most: int = MOST_COPIES) -> DataFrame:
@@ -80,12 +83,13 @@ def mix(
         .withColumn("need", F.greatest(F.col("target") - F.col("whole") * F.col("source_size"), F.lit(0.0)))
     ).withColumnRenamed("source", "of")
     same = F.col("source").eqNullSafe(F.col("of"))
+    sent = F.broadcast if plan.count() <= BROADCAST_SOURCES else lambda sources: sources
     inclusion = F.col("share") / (1 - F.col("share"))
     rank = F.col("draw") / (1 - F.col("draw")) / (inclusion * F.col("preference"))
     step = F.floor(BINS * rank * inclusion / (1 + rank * inclusion))
 
     def ranked(rows: DataFrame, sources: DataFrame) -> DataFrame:
-        return rows.join(sources, same).withColumn("rank", rank).withColumn("step", step)
+        return rows.join(sent(sources), same).withColumn("rank", rank).withColumn("step", step)
 
     sampled = plan.where("share > 0")
     counts = ranked(sized, sampled).groupBy("of", "need", "step").agg(F.sum("size").alias("words"))
