@@ -85,7 +85,8 @@ def mix(
     same = F.col("source").eqNullSafe(F.col("of"))
     sent = F.broadcast if plan.count() <= BROADCAST_SOURCES else lambda sources: sources
     inclusion = F.col("share") / (1 - F.col("share"))
-    rank = F.col("draw") / (1 - F.col("draw")) / (inclusion * F.col("preference"))
+    # NULL, so never taken, where nothing is left to sample.
+    rank = F.try_divide(F.col("draw") / (1 - F.col("draw")), inclusion * F.col("preference"))
     step = F.floor(BINS * rank * inclusion / (1 + rank * inclusion))
 
     def ranked(rows: DataFrame, sources: DataFrame) -> DataFrame:
