@@ -40,6 +40,10 @@ def available_reports() -> dict[str, Callable]:
     return out
 
 
+# Results with a row per session or hit, too large for the one file of a CSV report.
+ROW_LEVEL = {"flatten_hits", "session_step_flags", "sessions_in_date_range"}
+
+
 def run_report(
     spark: SparkSession,
     name: str,
@@ -47,9 +51,12 @@ def run_report(
     out_dir: str,
     start: str | None = None,
     end: str | None = None,
-    fmt: str = "csv",
+    fmt: str | None = None,
 ) -> str:
-    """Run report ``name`` and store it under ``out_dir``; return where it went."""
+    """Run report ``name`` and store it under ``out_dir``; return where it went.
+
+    Without ``fmt``, row-level results are stored as Parquet and reports as CSV.
+    """
     known = available_reports()
     if name not in known:
         raise ValueError(f"unknown report {name!r}; run with --list to see them")
@@ -61,12 +68,14 @@ def run_report(
             raise ValueError(f"report {name!r} takes no day range")
         kwargs.update(start=start, end=end)
     if "out_dir" in params:
+        if fmt is not None:
+            raise ValueError(f"report {name!r} writes its own files; it takes no format")
         # The report writes its own files there; the returned rows are read back from them.
         fn(spark, tables_dir, out_dir=out_dir, **kwargs)
         return out_dir
     result = fn(spark, tables_dir, **kwargs)
     target = storage.join(out_dir, name)
-    if fmt == "csv":
+    if (fmt or ("parquet" if name in ROW_LEVEL else "csv")) == "csv":
         reports.write_report_csv(result, target)
     else:
         result.write.mode("overwrite").parquet(target)
@@ -80,7 +89,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser.add_argument("out", nargs="?", help="folder to write the result under")
     parser.add_argument("--start", help="first day, yyyyMMdd (inclusive)")
     parser.add_argument("--end", help="last day, yyyyMMdd (inclusive)")
-    parser.add_argument("--format", choices=("csv", "parquet"), default="csv", dest="fmt")
+    parser.add_argument("--format", choices=("csv", "parquet"), dest="fmt", help="default: csv, or parquet for row-level results")
     parser.add_argument("--list", action="store_true", help="list the reports and exit")
     args = parser.parse_args(argv)
     if args.list:

@@ -31,6 +31,7 @@ from funnelscope.functions.steps import (
 )
 from funnelscope.operators.rollup import step_column, visitor_rollup
 from funnelscope.operators.segments import SEGMENT_LABELS
+from funnelscope.sources import storage
 
 # Output name of the segment column in segmented funnel reports.
 FUNNEL_LABELS = {
@@ -86,18 +87,6 @@ def checkout_funnel(sessions: DataFrame, steps: Sequence[Step] = CHECKOUT_STEPS)
     )
 
 
-def segment_funnel_rows(
-    sessions: DataFrame, by: Sequence[str], steps: Sequence[Step] = CHECKOUT_STEPS
-) -> DataFrame:
-    """Segmented funnel rows with internal cents columns, unsorted.
-
-    Output: one column per dimension (named by the dimension), step_order,
-    funnel_step, users, pct_of_top, dropoff_rate, ``_dropoff_cents``.
-    """
-    by = list(by)
-    return funnel_rows_from(visitor_rollup(sessions, [by], steps), by, steps)
-
-
 def funnel_rows_from(counts: DataFrame, by: Sequence[str], steps: Sequence[Step] = CHECKOUT_STEPS) -> DataFrame:
     """Segmented funnel rows from visitor rollup rows carrying ``step_<n>_users``."""
     by = list(by)
@@ -248,16 +237,23 @@ def purchase_signal_audit(sessions: DataFrame, action: str = "7") -> DataFrame:
 def funnel_pivot(
     sessions: DataFrame,
     by: str = "device",
-    values: Sequence[str] = ("desktop", "mobile", "tablet"),
+    values: Sequence[str] | None = ("desktop", "mobile", "tablet"),
     steps: Sequence[Step] = CHECKOUT_STEPS,
 ) -> DataFrame:
     """Step-by-segment cross-tab of per-segment funnel visitors; missing cells 0.
 
-    Sessions of other segment values are filtered at the scan.
+    Sessions of other segment values are filtered at the scan. Without ``values``
+    there is a column for every value present, in order, and one named NULL for
+    sessions without any; the values are read from the counts per segment.
     """
-    values = list(values)
-    picked = sessions.where(measures.dimension_value(by).isin(values))
-    counts = visitor_rollup(picked, [[by]], steps)
+    if values is None:
+        storage.shared_dir(sessions.sparkSession)
+        unnamed = F.coalesce(F.col(by), F.lit("NULL")).alias(by)
+        counts = visitor_rollup(sessions, [[by]], steps).withColumn(by, unnamed).checkpoint()
+        values = sorted(r[0] for r in counts.select(by).distinct().collect())
+    else:
+        values = list(values)
+        counts = visitor_rollup(sessions.where(measures.dimension_value(by).isin(values)), [[by]], steps)
     cells = counts.agg(
         *[
             F.coalesce(F.sum(F.when(F.col(by) == F.lit(v), F.col(step_column(i)))), F.lit(0))
@@ -280,26 +276,18 @@ def funnel_pivot(
     return cells.select(F.inline(rows)).orderBy("step_order")
 
 
-# A funnel definition has at most this many steps; longer ones are refused.
-MAX_DEFINED_STEPS = 64
-
-
 def steps_from_definitions(definitions: DataFrame, funnel_name: str) -> list[Step]:
     """Build the steps of one stored funnel definition, in step order.
 
     A definition is a handful of configuration rows (step_order, step_label,
-    signal, action_type); they are read to build the step predicates, and a
-    definition longer than :data:`MAX_DEFINED_STEPS` raises instead.
+    signal, action_type); they are read to build the step predicates.
     """
     rows = (
         definitions.where(F.col("funnel_name") == F.lit(funnel_name))
         .select("step_order", "step_label", "signal", "action_type")
         .orderBy("step_order")
-        .limit(MAX_DEFINED_STEPS + 1)
         .collect()
     )
-    if len(rows) > MAX_DEFINED_STEPS:
-        raise ValueError(f"funnel {funnel_name!r} has more than {MAX_DEFINED_STEPS} steps")
     steps = []
     for r in rows:
         if r.signal == "hit":
@@ -348,19 +336,14 @@ def visitor_step_flags(sessions: DataFrame, steps: Sequence[Step] = CHECKOUT_STE
     )
 
 
-def funnel_from_visitor_flags(flags: DataFrame, steps: Sequence[Step] = CHECKOUT_STEPS) -> DataFrame:
-    """The global checkout funnel from a stored visitor flag table, without rescanning sessions."""
-    counts = flags.agg(
+def visitor_flag_counts(flags: DataFrame) -> DataFrame:
+    """One row with the visitors that reached each checkout step, from a stored visitor flag table."""
+    return flags.agg(
         *[
             F.count_if(F.col(c)).alias(step_column(i))
             for i, c in enumerate(["viewed", "carted", "checked_out", "purchased"])
         ]
     )
-    return (
-        funnel_from_counts(counts, steps)
-        .orderBy("step_order")
-        .select("funnel_step", "users", "pct_of_top", "dropoff_rate")
-    )
 
 
 def session_step_flags(sessions: DataFrame) -> DataFrame:

@@ -122,8 +122,8 @@ def visitor_rollup(
     ``revenue_micros`` and, per step, ``step_<n>_users``: the visitors with at
     least one session in the segment that satisfies the step.
 
-    A single all-sessions segmentation (``[[]]``) always yields one row, also
-    on empty input.
+    An all-sessions segmentation (``[]``) always yields its row, also on empty
+    input.
     """
     dims = _ordered_dims(segmentations)
     base = sessions.select(
@@ -156,4 +156,11 @@ def visitor_rollup(
     if len(segmentations) == 1 and not segmentations[0]:
         out = per_visitor.agg(*aggs).withColumn(SEGMENTATION, F.lit(""))
         return out.select(SEGMENTATION, *[c for c in out.columns if c != SEGMENTATION])
+    if [] in [list(s) for s in segmentations]:
+        # A row that counts nothing, so that all sessions have their row even when there are none.
+        nothing = {SEGMENTATION: F.lit(""), "_sessions": F.lit(0)}
+        empty = sessions.sparkSession.range(1).select(
+            *[nothing.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in per_visitor.schema.fields]
+        )
+        per_visitor = per_visitor.unionByName(empty)
     return per_visitor.groupBy(*keys).agg(*aggs)

@@ -304,12 +304,8 @@ def device_funnel_pivot(spark, tables_dir, start=None, end=None, values: Sequenc
     return funnels.funnel_pivot(load_sessions(spark, tables_dir, start, end), "device", values)
 
 
-# The traffic media of the store's exports, in the order its reports list them.
-MEDIA = ("(none)", "organic", "referral", "affiliate", "cpc", "cpm", "(not set)")
-
-
-def medium_funnel_pivot(spark, tables_dir, start=None, end=None, values: Sequence[str] = MEDIA):
-    """Step-by-medium cross-tab of funnel visitors, missing cells 0."""
+def medium_funnel_pivot(spark, tables_dir, start=None, end=None, values: Sequence[str] | None = None):
+    """Step-by-medium cross-tab of funnel visitors, a column for every medium, missing cells 0."""
     return funnels.funnel_pivot(load_sessions(spark, tables_dir, start, end), "medium", values)
 
 
@@ -331,17 +327,28 @@ def visitor_step_flags(spark, tables_dir, start=None, end=None, out_dir=None):
     return spark.read.parquet(target)
 
 
+def stored_flags_funnel(spark, tables_dir, start=None, end=None, aov=None, out_dir=None):
+    """The priced checkout funnel from the stored visitor flags, without going through the hits again."""
+    flags = visitor_step_flags(spark, tables_dir, start, end, out_dir)
+    if aov is None:
+        value = opportunities.overall_order_value(load_sessions(spark, tables_dir, start, end))
+    else:
+        value = opportunities.given_order_value(spark, aov)
+    return opportunities.priced_flags_funnel(flags, value)
+
+
 # Money -----------------------------------------------------------------------------------
 
 
-def revenue_lost_by_step(spark, tables_dir, start=None, end=None):
-    """Visitors lost at each funnel transition, priced at the overall order value."""
-    return opportunities.revenue_lost_by_step(load_sessions(spark, tables_dir, start, end))
+def revenue_lost_by_step(spark, tables_dir, start=None, end=None, aov=None):
+    """Visitors lost at each funnel transition, priced at a given or the overall order value."""
+    return opportunities.revenue_lost_by_step(load_sessions(spark, tables_dir, start, end), aov)
 
 
-def funnel_overview(spark, tables_dir, start=None, end=None, out_dir=None):
-    """The checkout funnel with each step's lost visitors priced; exported as CSV."""
-    report = opportunities.funnel_overview(load_sessions(spark, tables_dir, start, end))
+def funnel_overview(spark, tables_dir, start=None, end=None, out_dir=None, funnel_name=None, aov=None):
+    """A funnel, the checkout one or a stored one, with each step's lost visitors priced; exported as CSV."""
+    steps = funnels.steps_from_definitions(_definitions(spark, tables_dir), funnel_name) if funnel_name else None
+    report = opportunities.funnel_overview(load_sessions(spark, tables_dir, start, end), steps, aov)
     return _export(spark, report, "funnel_overview", out_dir)
 
 
@@ -403,10 +410,16 @@ def report_csv_round_trip(spark, tables_dir, start=None, end=None, out_dir=None)
 
 def load_session_shards(spark, tables_dir, out_dir=None):
     """Check the raw shards, store them partitioned by day, and return the stored table."""
-    target = storage.join(out_dir or storage.new_output_dir(spark, "sessions_by_day"), "web_sessions")
+    target = table_path(out_dir or storage.new_output_dir(spark, "sessions_by_day"), "web_sessions")
     return sessions.load_session_shards(spark, table_path(tables_dir, "web_sessions"), target)
 
 
+def load_session_deliveries(spark, tables_dir, out_dir=None, days: Sequence[str] | None = None):
+    """Add each day's delivery to the stored table, and list which published days it changes."""
+    target = table_path(out_dir or storage.new_output_dir(spark, "deliveries"), "web_sessions")
+    return sessions.load_deliveries(spark, table_path(tables_dir, "web_sessions"), target, days)
+
+
 def sessions_in_date_range(spark, tables_dir, start=None, end=None):
     """The session rows of an inclusive day range, unchanged."""
     return load_sessions(spark, tables_dir, start, end)

@@ -1,41 +1,69 @@
 """Reading, range-selecting, storing and flattening session rows.
 
-The session table holds one row per visit, stored as daily shards (one file
-or folder per ``yyyyMMdd`` day). Every report starts from
-:func:`read_sessions` and :func:`date_range`; the day filter is pushed into
-the Parquet scan, and a table written by :func:`load_session_shards` is
-partitioned by day so the same filter prunes whole folders.
+The session table holds one row per visit, delivered as daily shards (one file
+or folder each). Every report starts from :func:`read_sessions` and
+:func:`date_range`; the day filter is pushed into the Parquet scan, and on a
+table stored by :func:`load_session_shards` it prunes whole folders.
+
+The stored table is partitioned by the visits' day and, below it, by the UTC
+day of delivery. Late rows of a day so become folders of their own beside the
+rows already stored, and loading a delivery again replaces just its folders.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from funnelscope.functions import measures
-from funnelscope.sources.schema import SESSION_COLUMNS, SESSION_SCHEMA, check_session_fields
+from funnelscope.sources import storage
+from funnelscope.sources.schema import SESSION_COLUMNS, SESSION_SCHEMA, SchemaMismatch, check_session_fields
 
 # Upper bound on rows per written file, so a busy day becomes several files.
 MAX_RECORDS_PER_FILE = 5_000_000
 
-# Most days whose per-day piece counts are broadcast to the writing tasks
-# (one short row per day, a few megabytes at this bound).
-MAX_BROADCAST_DAYS = 100_000
+DELIVERY = "delivery"
+STORED_SCHEMA = T.StructType([*SESSION_SCHEMA.fields, T.StructField(DELIVERY, T.StringType())])
+CHECKS_AT_ONCE = 16
+
+
+def is_stored_table(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds sessions partitioned by day, checked when they were stored."""
+    if any(c in path for c in "*?{["):
+        return False
+    return any(name.startswith(f"{measures.DATE}=") for name in storage.folder_names(spark, path))
 
 
 def read_sessions(spark: SparkSession, path: str | list[str], validate: bool = True) -> DataFrame:
-    """Read session shards at ``path`` (a file, folder or glob) as one typed table.
+    """Read sessions at ``path``, raw shards (a file, folder or glob) or a stored table.
 
-    The fields the reports use are checked first; a missing or mistyped one
-    raises :class:`~funnelscope.sources.schema.SchemaMismatch` naming it. The
-    rows are then read with the declared schema, so ``date`` stays text.
+    Of raw shards the fields that reports use are checked first; a missing or
+    mistyped one raises :class:`~funnelscope.sources.schema.SchemaMismatch`
+    naming it. All are read with the declared schema, so ``date`` stays text.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    if validate:
+    if validate and not all(is_stored_table(spark, p) for p in paths):
         check_session_fields(spark.read.parquet(*paths).schema)
     return spark.read.schema(SESSION_SCHEMA).parquet(*paths).select(*SESSION_COLUMNS)
 
 
+def check_shards(spark: SparkSession, path: str) -> None:
+    """Check the fields of every file at ``path``; an error names the file and the field."""
+
+    def check(file: str) -> None:
+        try:
+            check_session_fields(spark.read.parquet(file).schema)
+        except SchemaMismatch as error:
+            raise SchemaMismatch(f"{file}: {error}") from None
+
+    with ThreadPoolExecutor(CHECKS_AT_ONCE) as pool:
+        list(pool.map(check, spark.read.schema(SESSION_SCHEMA).parquet(path).inputFiles()))
+
+
 def date_range(sessions: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
     """Keep sessions with ``start <= date <= end``, compared as text.
 
@@ -51,73 +79,68 @@ def date_range(sessions: DataFrame, start: str | None = None, end: str | None =
     return sessions if cond is None else sessions.where(cond)
 
 
-def day_pieces(sessions: DataFrame, rows_per_piece: int = MAX_RECORDS_PER_FILE) -> DataFrame:
-    """How many write tasks each day's rows are spread over: one per ``rows_per_piece`` rows.
+def delivery_day() -> Column:
+    """The UTC day, as ``yyyyMMdd``, on which a row was delivered."""
+    days = F.floor(F.unix_micros("exported_at") / F.lit(86_400_000_000)).cast("int")
+    return F.date_format(F.date_from_unix_date(days), "yyyyMMdd")
 
-    Counting rows per day reads only the ``date`` column, so this pass costs a
-    small fraction of a full read.
-    """
-    return sessions.groupBy(measures.DATE).agg(F.count(F.lit(1)).alias("_rows")).select(
-        measures.DATE,
-        F.greatest(F.lit(1).cast("long"), F.ceil(F.col("_rows") / F.lit(rows_per_piece))).alias("_pieces"),
-    )
 
+def write_sessions_by_day(sessions: DataFrame, out_dir: str) -> None:
+    """Add whole deliveries to the table in ``out_dir``, partitioned by day and delivery.
 
-def write_sessions_by_day(
-    sessions: DataFrame, out_dir: str, rows_per_piece: int = MAX_RECORDS_PER_FILE
-) -> None:
-    """Write sessions as Parquet partitioned by ``date``, replacing those days.
-
-    Each day is split into pieces of about ``rows_per_piece`` rows by a hash
-    of ``visitId`` and the input split the row was read from, and rows are
-    shuffled once on (date, piece): a busy day is written by several tasks
-    instead of one, a quiet day by one task into one file, and late rows that
-    scatter days across the input still land with their day. Hashing the
-    split as well spreads the copies of a much-repeated visit over the
-    pieces, which a hash of ``visitId`` alone would send to one task; the
-    split index is the same when a lost task is rerun, so reruns send every
-    row to the same piece. The per-day piece counts are one row per day; they are
-    broadcast when there are at most :data:`MAX_BROADCAST_DAYS` days and
-    joined by a shuffle otherwise. Only the days present in ``sessions`` are
-    replaced, so a rerun over the same input rewrites its folders rather than
-    adding copies.
+    Rows are shuffled once on these two; adaptive execution splits busy days over
+    several tasks and joins quiet ones. Folders of other deliveries stay as they are,
+    and those of the same deliveries are replaced.
     """
-    pieces = day_pieces(sessions, rows_per_piece)
-    if pieces.count() <= MAX_BROADCAST_DAYS:
-        pieces = F.broadcast(pieces)
-    spread = F.xxhash64("visitId", F.spark_partition_id())
-    piece = F.pmod(spread, F.coalesce(F.col("_pieces"), F.lit(1).cast("long")))
     (
-        sessions.join(pieces, on=measures.DATE, how="left")
-        .withColumn("_piece", piece)
-        .repartition(measures.DATE, "_piece")
-        .select(*SESSION_COLUMNS)
+        sessions.select(*SESSION_COLUMNS, delivery_day().alias(DELIVERY))
+        .hint("rebalance", measures.DATE, DELIVERY)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        .partitionBy(measures.DATE)
+        .partitionBy(measures.DATE, DELIVERY)
         .parquet(out_dir)
     )
 
 
-def read_sessions_by_day(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Read a day-partitioned session table written by :func:`write_sessions_by_day`."""
-    return (
-        spark.read.schema(SESSION_SCHEMA)
-        .option("basePath", table_dir)
-        .parquet(table_dir)
-        .select(*SESSION_COLUMNS)
-    )
+def load_session_shards(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
+    """Check every raw shard, add them to the stored table, and return that table.
+
+    Every row is kept with its values unchanged, repeated rows included.
+    """
+    check_shards(spark, source)
+    write_sessions_by_day(read_sessions(spark, source, validate=False), out_dir)
+    return read_sessions(spark, out_dir)
 
 
-def load_session_shards(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
-    """Read raw daily shards, check them, and store them partitioned by day.
+def load_deliveries(spark: SparkSession, source: str, out_dir: str, days: Sequence[str] | None = None) -> DataFrame:
+    """Add the deliveries of the given UTC days (all by default) to the stored table.
 
-    Returns the stored table: every input row with its values unchanged,
-    repeated rows included.
+    Returns one row per delivery loaded: its rows, visits that no earlier delivery
+    holds, days it has rows of, and those of them that an earlier delivery also held.
     """
-    write_sessions_by_day(read_sessions(spark, source), out_dir)
-    return read_sessions_by_day(spark, out_dir)
+    check_shards(spark, source)
+    raw = read_sessions(spark, source, validate=False)
+    wanted = raw if days is None else raw.where(delivery_day().isin(list(days)))
+    write_sessions_by_day(wanted, out_dir)
+    stored = spark.read.schema(STORED_SCHEMA).parquet(out_dir)
+    by_date = (
+        stored.groupBy(DELIVERY, measures.DATE).agg(F.count("*").alias("rows"))
+        .withColumn("first", F.min(DELIVERY).over(Window.partitionBy(measures.DATE)))
+        .groupBy(DELIVERY).agg(
+            F.sum("rows").alias("rows_delivered"),
+            F.count("*").alias("dates_touched"),
+            F.count_if(F.col("first") < F.col(DELIVERY)).alias("dates_restated"),
+        )
+    )
+    new = stored.groupBy("visitId").agg(F.min(DELIVERY).alias(DELIVERY)).groupBy(DELIVERY).agg(F.count("*").alias("new"))
+    report = by_date.join(new, DELIVERY, "left")
+    if days is not None:
+        report = report.where(F.col(DELIVERY).isin(list(days)))
+    return report.select(
+        F.col(DELIVERY).alias("delivery_day"), "rows_delivered", F.coalesce("new", F.lit(0)).alias("new_visits"),
+        "dates_touched", "dates_restated",
+    )
 
 
 def latest_copies(sessions: DataFrame) -> DataFrame:
@@ -141,16 +164,16 @@ def store_latest_copies(sessions: DataFrame, out_dir: str) -> DataFrame:
 
     ``sessions`` must be the whole input, old rows and new; the table is
     recomputed from it and replaces what was stored, so a rerun after rows were
-    added still holds exactly one row per visit. The rows leave the visit-keyed
-    shuffle of the de-duplication as they are, one file per task, sorted by
-    day within each file so a day filter skips row groups.
+    added still holds exactly one row per visit. The table is partitioned by day,
+    so a day range reads only its own folders.
     """
     spark = sessions.sparkSession
     (
         latest_copies(sessions)
-        .sortWithinPartitions(measures.DATE, "visitId")
+        .hint("rebalance", measures.DATE)
         .write.mode("overwrite")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        .partitionBy(measures.DATE)
         .parquet(out_dir)
     )
     return spark.read.schema(SESSION_SCHEMA).parquet(out_dir).select(*SESSION_COLUMNS)

@@ -1,15 +1,13 @@
 """Where jobs keep the tables they write when the caller names no folder.
 
-Intermediate and default outputs go under the shared folder the cluster names
+Intermediate and default outputs go under the shared folder the session names
 in ``spark.checkpoint.dir``, so every executor can read them and they survive
-the loss of any one machine. Only a local-mode session with no such setting
-gets a fresh temporary folder, which is what tests use.
+the loss of any one machine.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,23 +16,27 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set up if needed."""
+    """The session's shared checkpoint folder; an error names the setting if there is none."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                f"{CHECKPOINT_CONF} is not set; name a folder every executor can reach"
-            )
-        configured = tempfile.mkdtemp(prefix="funnelscope-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
+        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; name a folder every executor can reach")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``, in order; none if it isn't a folder."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(hadoop_path) or files.getFileStatus(hadoop_path).isFile():
+        return []
+    return sorted(f.getPath().getName() for f in files.listStatus(hadoop_path))
+
+
 def new_output_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared folder."""
     base = shared_dir(spark)

@@ -2,18 +2,22 @@
 
 Both jobs are incremental Structured Streaming queries whose progress and
 state live in a checkpoint folder, so a stopped job resumes where it left
-off without losing or double-counting rows. Each micro-batch replaces a small
-result table with the complete current answer (``complete`` output mode into
-an idempotent overwrite), so replaying a batch after a failure writes the
-same rows again.
+off without losing or double-counting rows. Each micro-batch writes the
+complete current answer, a few rows, into a folder of its own; readers take the
+newest one that is complete. Replaying a batch after a failure writes the same
+rows again.
+
+A job either works off what has arrived and returns its report, or
+(``available_now=False``) keeps running and returns its query handle;
+:func:`current_daily_conversion` and :func:`current_checkout_funnel` then give
+the report as of the latest batch.
 
 - Daily conversion keeps one state row per day and uses no watermark: a row
   that arrives weeks late still updates its own day, and state stays bounded
   by the number of days.
-- The funnel keeps, per step, the set of visitors already counted (streaming
-  de-duplication on visitor and step), then counts them per step. Exact
-  distinct counting needs that state; for very large visitor counts run the
-  session with the RocksDB state store provider.
+- The funnel keeps, per step, the set of visitors already counted, in a RocksDB
+  state store on disk. A first de-duplication also keyed by a piece of the visit
+  id spreads a very busy visitor's rows over several tasks.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from funnelscope.functions import measures
 from funnelscope.functions.rounding import money_r2, percent_r2
@@ -31,36 +36,40 @@ from funnelscope.operators.rollup import step_column
 from funnelscope.sources import storage
 
 
-def _overwrite_into(table_dir: str):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_dir)
-
-    return write
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+VISIT_PIECES = 64
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+def _start(stream: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+    """Start the stream, and wait for its end if it only works off what has arrived."""
 
+    def write(batch: DataFrame, number: int) -> None:
+        batch.write.mode("overwrite").parquet(storage.join(table_dir, f"{number:012d}"))
 
-def _run(stream: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True):
-    """Run the stream into ``table_dir``; a stream with no rows yet leaves an empty table."""
     spark = stream.sparkSession
-    writer = (
-        stream.writeStream.outputMode("complete")
-        .foreachBatch(_overwrite_into(table_dir))
-        .option("checkpointLocation", checkpoint_dir)
-    )
+    writer = stream.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    query = writer.start()
+    before = spark.conf.get(STATE_STORE_CONF)
+    spark.conf.set(STATE_STORE_CONF, ROCKSDB)
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set(STATE_STORE_CONF, before)
     if available_now:
         query.awaitTermination()
-        if not _exists(spark, table_dir):
-            spark.createDataFrame([], stream.schema).write.mode("overwrite").parquet(table_dir)
     return query
 
 
+def _latest(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+    """The newest complete result in ``table_dir``; no rows before the first batch."""
+    for name in reversed(storage.folder_names(spark, table_dir)):
+        folder = storage.join(table_dir, name)
+        if "_SUCCESS" in storage.folder_names(spark, folder):
+            return spark.read.schema(schema).parquet(folder)
+    return spark.createDataFrame([], schema)
+
+
 def daily_totals_stream(sessions: DataFrame) -> DataFrame:
     """Streaming per-day sessions, transactions and revenue micros."""
     return sessions.groupBy(measures.DATE).agg(
@@ -81,13 +90,19 @@ def daily_conversion_from(totals: DataFrame) -> DataFrame:
     ).orderBy(measures.DATE)
 
 
+def current_daily_conversion(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The daily conversion report as of the latest batch."""
+    schema = f"{measures.DATE} string, total_sessions long, total_transactions long, revenue_micros long"
+    return daily_conversion_from(_latest(spark, storage.join(state_dir, "daily_totals"), schema))
+
+
 def run_daily_conversion(
     spark: SparkSession, sessions_stream: DataFrame, state_dir: str, available_now: bool = True
-) -> DataFrame:
-    """Bring the daily conversion table in ``state_dir`` up to date and return the report."""
-    table = storage.join(state_dir, "daily_totals")
-    _run(daily_totals_stream(sessions_stream), table, storage.join(state_dir, "checkpoint"), available_now)
-    return daily_conversion_from(spark.read.parquet(table))
+) -> DataFrame | StreamingQuery:
+    """Bring the daily conversion in ``state_dir`` up to date and return it, or keep it current."""
+    table, state = storage.join(state_dir, "daily_totals"), storage.join(state_dir, "checkpoint")
+    query = _start(daily_totals_stream(sessions_stream), table, state, available_now)
+    return current_daily_conversion(spark, state_dir) if available_now else query
 
 
 def step_visitors_stream(sessions: DataFrame, steps: Sequence[Step] = CHECKOUT_STEPS) -> DataFrame:
@@ -100,30 +115,17 @@ def step_visitors_stream(sessions: DataFrame, steps: Sequence[Step] = CHECKOUT_S
     reached = F.array_compact(
         F.array(*[F.when(s.flag(), F.lit(s.order).cast("long")) for s in steps])
     )
+    piece = F.pmod(F.xxhash64("visitId"), F.lit(VISIT_PIECES)).alias("piece")
     pairs = sessions.where(measures.visitor().isNotNull()).select(
-        measures.VISITOR, F.explode(reached).alias("step_order")
+        measures.VISITOR, piece, F.explode(reached).alias("step_order")
     )
-    thinned = pairs.mapInPandas(_distinct_pairs, schema=PAIR_SCHEMA)
-    return thinned.dropDuplicates([measures.VISITOR, "step_order"]).groupBy("step_order").agg(
-        F.count(F.lit(1)).alias("users")
+    return (
+        pairs.dropDuplicates([measures.VISITOR, "step_order", "piece"])
+        .dropDuplicates([measures.VISITOR, "step_order"])
+        .groupBy("step_order").agg(F.count(F.lit(1)).alias("users"))
     )
 
 
-PAIR_SCHEMA = f"{measures.VISITOR} string, step_order long"
-
-
-def _distinct_pairs(batches):
-    """Drop repeated (visitor, step) pairs within each Arrow batch of a task.
-
-    Streaming de-duplication shuffles every row to the task owning its key, so
-    a visitor with a large share of all sessions would send all of them to one
-    task. Thinning each batch first leaves at most one row per pair and batch
-    to shuffle; the stateful de-duplication after it stays exact.
-    """
-    for pdf in batches:
-        yield pdf.drop_duplicates()
-
-
 def funnel_from_step_visitors(counts: DataFrame, steps: Sequence[Step] = CHECKOUT_STEPS) -> DataFrame:
     """The global funnel from stored (step_order, users) rows; missing steps count 0."""
     row = counts.agg(
@@ -141,10 +143,17 @@ def funnel_from_step_visitors(counts: DataFrame, steps: Sequence[Step] = CHECKOU
     )
 
 
+def current_checkout_funnel(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The checkout funnel as of the latest batch."""
+    return funnel_from_step_visitors(
+        _latest(spark, storage.join(state_dir, "step_visitors"), "step_order long, users long")
+    )
+
+
 def run_checkout_funnel(
     spark: SparkSession, sessions_stream: DataFrame, state_dir: str, available_now: bool = True
-) -> DataFrame:
-    """Bring the streaming funnel table in ``state_dir`` up to date and return the funnel."""
-    table = storage.join(state_dir, "step_visitors")
-    _run(step_visitors_stream(sessions_stream), table, storage.join(state_dir, "checkpoint"), available_now)
-    return funnel_from_step_visitors(spark.read.parquet(table))
+) -> DataFrame | StreamingQuery:
+    """Bring the funnel in ``state_dir`` up to date and return it, or keep it current."""
+    table, state = storage.join(state_dir, "step_visitors"), storage.join(state_dir, "checkpoint")
+    query = _start(step_visitors_stream(sessions_stream), table, state, available_now)
+    return current_checkout_funnel(spark, state_dir) if available_now else query

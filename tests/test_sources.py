@@ -1,5 +1,6 @@
 """Reading, checking, storing, de-duplicating and exporting session data."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from funnelscope.plans import queries
-from funnelscope.sources import reports, sessions
+from funnelscope.sources import reports, sessions, storage
 from funnelscope.sources.schema import REPORT_SCHEMAS, SESSION_COLUMNS, SchemaMismatch
 from tests.fixtures import EDGE_ROWS, session, sessions_df
 
@@ -49,51 +50,72 @@ def test_load_session_shards_keeps_rows_and_replaces_on_rerun(spark, scratch_dir
     raw = spark.read.parquet(_web_sessions(sf001))
     assert first.count() == raw.count()
     assert first.exceptAll(raw.select(*SESSION_COLUMNS)).count() == 0
-    days = [d for d in os.listdir(os.path.join(out, "web_sessions")) if d.startswith("date=")]
+    days = [d for d in os.listdir(os.path.join(out, "web_sessions.parquet")) if d.startswith("date=")]
     assert len(days) == raw.select("date").distinct().count()
     again = queries.load_session_shards(spark, sf001, out_dir=out)
     assert again.count() == raw.count()
     assert again.where(F.col("date") == "20240315").count() == raw.where(F.col("date") == "20240315").count()
 
 
-def test_busy_days_are_split_over_several_files(spark, scratch_dir, sf001):
-    out = os.path.join(scratch_dir, "pieces")
-    raw = sessions.read_sessions(spark, _web_sessions(sf001))
-    per_day = {r.date: r["count"] for r in raw.groupBy("date").count().collect()}
-    sessions.write_sessions_by_day(raw, out, rows_per_piece=20)
-    stored = sessions.read_sessions_by_day(spark, out)
-    assert stored.exceptAll(raw).count() == 0 and raw.exceptAll(stored).count() == 0
-    busiest = max(per_day, key=per_day.get)
-    files = [f for f in os.listdir(os.path.join(out, f"date={busiest}")) if f.endswith(".parquet")]
-    assert per_day[busiest] > 20
-    assert 2 <= len(files) <= -(-per_day[busiest] // 20)
-
-
-def test_copies_of_one_visit_are_written_by_several_tasks(spark, scratch_dir):
-    # Made-up visit delivered 400 times, read from eight input splits.
-    hot = session(1, "hot", "20240105", "desktop", "(none)", "US", ["2"], None, None)
-    rows = [hot] * 400 + [session(2, "other", "20240105", "mobile", "organic", "CA", ["2", "3"], 1, 5_000_000)]
-    raw = sessions_df(spark, rows).repartition(8)
-    out = os.path.join(scratch_dir, "hot")
-    # At this size adaptive execution would merge all pieces into one task;
-    # at real sizes each piece is far above its merge target.
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        sessions.write_sessions_by_day(raw, out, rows_per_piece=50)
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    stored = sessions.read_sessions_by_day(spark, out)
-    assert stored.exceptAll(raw).count() == 0 and raw.exceptAll(stored).count() == 0
-    day = os.path.join(out, "date=20240105")
-    files = [os.path.join(day, f) for f in os.listdir(day) if f.endswith(".parquet")]
-    largest = max(spark.read.parquet(f).count() for f in files)
-    assert 2 <= len(files) <= 9
-    assert largest <= 200
+def test_reports_read_the_stored_table_by_day(spark, scratch_dir, sf001):
+    queries.load_session_shards(spark, sf001, out_dir=scratch_dir)
+    got = queries.checkout_funnel(spark, scratch_dir, start="20240301", end="20240331")
+    want = queries.checkout_funnel(spark, sf001, start="20240301", end="20240331")
+    assert got.collect() == want.collect()
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date" in plan
 
 
-def test_latest_copies_keeps_newest_and_reruns_cleanly(spark, scratch_dir):
-    import datetime as dt
+def test_late_deliveries_keep_the_rows_of_their_days(spark, scratch_dir):
+    def delivered(visit, day, month):
+        return session(visit, "v", day, "desktop", "(none)", "US", ["2"], None, None, exported_at=dt.datetime(2024, month, 9))
+
+    rows = [delivered(1, "20240105", 1), delivered(2, "20240105", 1), delivered(3, "20240106", 1)]
+    rows += [delivered(4, "20240105", 2), delivered(1, "20240105", 2)]
+    source, out = os.path.join(scratch_dir, "raw"), os.path.join(scratch_dir, "stored")
+    sessions_df(spark, rows).write.parquet(source)
+    first = sessions.load_deliveries(spark, source, out, ["20240109"]).collect()
+    assert [tuple(r) for r in first] == [("20240109", 3, 3, 2, 0)]
+    for _ in range(2):
+        late = sessions.load_deliveries(spark, source, out, ["20240209"]).collect()
+        assert [tuple(r) for r in late] == [("20240209", 2, 1, 1, 1)]
+        assert sessions.read_sessions(spark, out).count() == 5
+
+
+@pytest.mark.parametrize("fault", ["missing", "mistyped"])
+def test_a_bad_later_shard_stops_the_load(spark, scratch_dir, sf0001, fault):
+    raw = spark.read.parquet(_web_sessions(sf0001)).limit(20).coalesce(1)
+    totals = F.col("totals").dropFields("transactions")
+    if fault == "mistyped":
+        totals = totals.withField("transactions", F.lit("1"))
+    raw.write.parquet(os.path.join(scratch_dir, "in"))
+    raw.withColumn("totals", totals).write.mode("append").parquet(os.path.join(scratch_dir, "in"))
+    with pytest.raises(SchemaMismatch, match=r"part-.*totals.transactions"):
+        sessions.load_session_shards(spark, os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out"))
+
+
+def test_a_session_without_shared_folder_is_told_the_setting():
+    class Context:
+        def getCheckpointDir(self):
+            return None
 
+    class Session:
+        sparkContext, conf = Context(), {}
+
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        storage.new_output_dir(Session(), "reports")
+
+
+def test_full_report_run_on_an_empty_range(spark, scratch_dir, sf0001):
+    day = {"start": "19000101", "end": "19000101"}
+    queries.full_report_run(spark, sf0001, out_dir=os.path.join(scratch_dir, "all"), **day)
+    for name, schema in REPORT_SCHEMAS.items():
+        alone = getattr(queries, name)(spark, sf0001, out_dir=os.path.join(scratch_dir, "alone"), **day)
+        written = reports.read_report_csv(spark, os.path.join(scratch_dir, "all", name), schema)
+        assert written.collect() == alone.collect(), name
+
+
+def test_latest_copies_keeps_newest_and_reruns_cleanly(spark, scratch_dir):
     old, new = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
     rows = [
         session(1, "v1", "20240101", "desktop", "(none)", "US", ["2"], None, None, exported_at=old),
@@ -129,6 +151,7 @@ def test_report_csv_round_trip_keeps_text_and_nulls(spark, scratch_dir):
         ("b", 2, None, None, None),
         ("c", 3, 0, 0.0, "line one\nline two"),
         ("d", 4, 5, 2.25, ""),
+        ("  padded ", 5, 5, 2.25, "  "),
     ]
     df = spark.createDataFrame(rows, schema)
     path = os.path.join(scratch_dir, "report")

@@ -59,3 +59,16 @@ def test_checkout_funnel_resumes_and_counts_users_once(spark, scratch_dir, sf001
     got = jobs.run_checkout_funnel(spark, source.read_session_stream(spark, landing + "/*", max_files_per_trigger=1), state)
     expected = funnels.checkout_funnel(whole)
     assert [tuple(r) for r in got.collect()] == [tuple(r) for r in expected.collect()]
+
+
+def test_a_running_job_returns_its_handle_and_current_report(spark, scratch_dir, sf0001):
+    landing, state = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "running")
+    s = read_sessions(spark, os.path.join(sf0001, "web_sessions.parquet"))
+    _land(s, landing, "part1")
+    assert jobs.current_checkout_funnel(spark, state).collect()[0].users == 0
+    query = jobs.run_checkout_funnel(spark, source.read_session_stream(spark, landing + "/*"), state, available_now=False)
+    try:
+        query.processAllAvailable()
+        assert jobs.current_checkout_funnel(spark, state).collect() == funnels.checkout_funnel(s).collect()
+    finally:
+        query.stop()
