@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -276,6 +276,15 @@ def funnel_pivot(
     return cells.select(F.inline(rows)).orderBy("step_order")
 
 
+def step_from_definition(row: Row) -> Step:
+    """The step that one stored definition row describes."""
+    if row.signal == "hit":
+        return hit_step(int(row.step_order), row.step_label, row.action_type)
+    if row.signal == "totals":
+        return purchase_step(int(row.step_order), row.step_label)
+    raise ValueError(f"unknown step signal {row.signal!r} in step {row.step_label!r}")
+
+
 def steps_from_definitions(definitions: DataFrame, funnel_name: str) -> list[Step]:
     """Build the steps of one stored funnel definition, in step order.
 
@@ -288,15 +297,7 @@ def steps_from_definitions(definitions: DataFrame, funnel_name: str) -> list[Ste
         .orderBy("step_order")
         .collect()
     )
-    steps = []
-    for r in rows:
-        if r.signal == "hit":
-            steps.append(hit_step(int(r.step_order), r.step_label, r.action_type))
-        elif r.signal == "totals":
-            steps.append(purchase_step(int(r.step_order), r.step_label))
-        else:
-            raise ValueError(f"unknown step signal {r.signal!r} in funnel {funnel_name!r}")
-    return steps
+    return [step_from_definition(r) for r in rows]
 
 
 CONFIGURED_FUNNEL_SCHEMA = T.StructType(

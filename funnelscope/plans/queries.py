@@ -17,7 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelscope.operators import funnels, opportunities, quality, segments
+from funnelscope.operators import funnels, journeys, opportunities, quality, segments
 from funnelscope.sources import reports, sessions, storage
 from funnelscope.sources.schema import REPORT_SCHEMAS
 
@@ -405,6 +405,48 @@ def report_csv_round_trip(spark, tables_dir, start=None, end=None, out_dir=None)
     return reports.export_report(report, storage.join(folder, "opportunity_summary"), REPORT_SCHEMAS["opportunity_summary"])
 
 
+# Journeys and products -------------------------------------------------------------------
+
+
+def _visits(spark, tables_dir):
+    """The newest copy of every visit."""
+    return sessions.latest_copies(load_sessions(spark, tables_dir))
+
+
+def configured_funnel_report(spark, tables_dir, start=None, end=None, aov=None):
+    """Every stored funnel, overall and per device and medium, with each step's lost revenue."""
+    value = None if aov is None else opportunities.cents(aov)
+    return journeys.configured_funnel_report(
+        load_sessions(spark, tables_dir, start, end), _definitions(spark, tables_dir), value
+    )
+
+
+def segment_conversion_confidence(spark, tables_dir, start=None, end=None):
+    """Devices, mediums and countries that clearly convert better or worse than the store."""
+    return journeys.conversion_confidence(sessions.date_range(_visits(spark, tables_dir), start, end))
+
+
+def time_to_purchase(spark, tables_dir, start=None, end=None):
+    """Visits and days that buyers took from their first visit to their first purchase."""
+    return journeys.time_to_purchase(_visits(spark, tables_dir), start, end)
+
+
+def monthly_visitor_retention(spark, tables_dir):
+    """How many visitors of each starting month came back in later months, and what they spent."""
+    return journeys.monthly_retention(_visits(spark, tables_dir))
+
+
+def channel_attribution(spark, tables_dir, start=None, end=None):
+    """Revenue credited to each medium by four rules over the visits before a purchase."""
+    return journeys.channel_attribution(_visits(spark, tables_dir), start, end)
+
+
+def product_performance(spark, tables_dir):
+    """Views, baskets, purchases, units and sales of each product."""
+    lines, products = (spark.read.parquet(table_path(tables_dir, t)) for t in ("product_hits", "products"))
+    return journeys.product_performance(lines, products, _visits(spark, tables_dir))
+
+
 # Data handling ---------------------------------------------------------------------------
 
 
