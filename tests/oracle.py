@@ -9,7 +9,7 @@ from importlib import resources
 
 import duckdb
 
-TABLES = ("web_sessions", "funnel_steps", "opportunity_advice")
+TABLES = ("web_sessions", "funnel_steps", "opportunity_advice", "product_hits", "products")
 
 
 def reference_sql(name: str) -> str:
