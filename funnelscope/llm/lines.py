@@ -96,10 +96,11 @@ def _near_lines(docs: DataFrame, first: DataFrame) -> DataFrame:
     sharing = halves.withColumn("n", F.count("*").over(Window.partitionBy("half"))).where("n > 1")
     wanted = sharing.groupBy("at.doc_id").agg(F.collect_set("at.line").alias("wanted"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    texts = tx.saved(
+    texts = tx.stored(
         docs.select("doc_id", "text").join(wanted, "doc_id")
         .mapInPandas(_variants, f"doc_id {kind}, line int, words binary, keys array<long>")
-        .select(F.struct("doc_id", "line").alias("at"), "words", "keys")
+        .select(F.struct("doc_id", "line").alias("at"), "words", "keys"),
+        "near_lines",
     )
     keys = texts.select("at", F.posexplode("keys").alias("deleted", "key"))  # deleted 0: the whole line
     whole, by_key = F.col("deleted") == 0, Window.partitionBy("key")
@@ -125,13 +126,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     Returns (doc_id, line, kept_doc_id, kept_line, edits); lines count from 0.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    lines = tx.saved(
+    lines = tx.stored(
         docs.select("doc_id", "text")
         .mapInPandas(_described, f"doc_id {kind}, line int, low long, high long, halves array<long>")
-        .select(F.struct("doc_id", "line").alias("at"), "low", "high", "halves")
+        .select(F.struct("doc_id", "line").alias("at"), "low", "high", "halves"),
+        "lines",
     )
-    first = tx.saved(
-        lines.groupBy("low", "high").agg(F.min("at").alias("at"), F.count("*").alias("n"), F.first("halves").alias("halves"))
+    first = tx.stored(
+        lines.groupBy("low", "high").agg(F.min("at").alias("at"), F.count("*").alias("n"), F.first("halves").alias("halves")),
+        "distinct_lines",
     )
     near = _near_lines(docs, first)
     known = first.join(near.withColumnRenamed("at", "of"), F.col("at") == F.col("of"), "left").where("n > 1 or near is not null")

@@ -28,3 +28,10 @@ def saved(df: DataFrame) -> DataFrame:
     """``df`` computed once into the shared checkpoint folder, for results used several times."""
     storage.shared_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`saved`, as a compressed Parquet table, for tables that grow with the texts."""
+    path = storage.new_output_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
