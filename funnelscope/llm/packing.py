@@ -17,6 +17,7 @@ often as they occur; an empty table gives no sequences.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -33,7 +34,9 @@ END_ID = 2
 WEIGHTS = (1.0, 0.001, 0.001)
 
 # How byte-level BPE vocabularies of this family split text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
+# Longer runs of white space exhaust the splitter unless they end a text.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")
 
 
 def _printable_bytes() -> dict[str, int]:
@@ -56,6 +59,16 @@ def encoder(tokenizer_json: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+def token_ids(encode: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a whole text.
+
+    The last character of a run of white space always belongs to what follows, so cutting
+    the text before it changes no id.
+    """
+    cuts = [0, *(m.end() - 1 for m in LONG_SPACE.finditer(text) if m.end() < len(text)), len(text)]
+    return [i for start, end in zip(cuts, cuts[1:]) for i in encode.encode(text[start:end], allowed_special="all")]
+
+
 def token_pieces(
     docs: DataFrame, tokenizer_file: str, sequence_tokens: int = SEQUENCE_TOKENS, end_id: int = END_ID
 ) -> DataFrame:
@@ -73,7 +86,7 @@ def token_pieces(
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encode.encode(text or "", allowed_special="all") + [end_id]
+                ids = token_ids(encode, text or "") + [end_id]
                 data = np.array(ids, "<u4")
                 first = len(ids) % sequence_tokens or sequence_tokens
                 starts = [0, *range(first, len(ids), sequence_tokens)]
