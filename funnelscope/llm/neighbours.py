@@ -8,8 +8,8 @@ numbers alone; only the scoring needs a block's vectors, in one task.
 
 A query searches the graph of every block greedily: from a few entry points it keeps the
 best ``BEAM`` vectors seen and always expands the nearest that it hasn't expanded yet,
-until none is left. The best of all blocks are its result. Blocks bound what a task
-holds, and more vectors mean more blocks.
+until none is left. The best of all blocks are its result. A task searches one block for
+about ``TASK_QUERIES`` queries, so more vectors or queries mean more tasks, not larger ones.
 
 Equal vectors are one graph node that lists its smallest ids, as many as a result can use.
 
@@ -38,6 +38,7 @@ BEAM = 240
 EXPANDED_AT_ONCE = 4
 ENTRY_POINTS = 64
 BLOCK_QUERIES = 256
+TASK_QUERIES = 32_768
 SEED = 5
 
 
@@ -194,11 +195,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, beam: int
     number = F.row_number().over(Window.partitionBy("block").orderBy(F.col("ids")[0])) - 1
     nodes = tx.saved(classes.withColumn("block", block).withColumn("number", number))
     index = nodes.join(both_ways(build_graph(nodes), 2 * DEGREE), ["block", "number"], "left")
-    asked = (
-        queries.where(usable(F.col("embedding")) & (F.size("embedding") == width))
-        .select(F.col("vec_id").alias("query_id"), doubles)
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    asked = queries.where(usable(F.col("embedding")) & (F.size("embedding") == width)).select(
+        F.col("vec_id").alias("query_id"), doubles
     )
+    parts = max(1, -(-asked.count() // TASK_QUERIES))
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    asked = asked.withColumn("part", F.pmod(F.xxhash64("query_id"), F.lit(parts)).cast("int")).withColumn("block", each(blocks))
 
     def search(block: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if not len(block) or not len(asked):
@@ -220,7 +222,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, beam: int
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
     id_type = vectors.schema["vec_id"].dataType.simpleString()
-    found = index.groupBy("block").cogroup(asked.groupBy("block")).applyInPandas(
+    found = index.withColumn("part", each(parts)).groupBy("block", "part").cogroup(asked.groupBy("block", "part")).applyInPandas(
         search, f"query_id {id_type}, vec_id {id_type}, score double"
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

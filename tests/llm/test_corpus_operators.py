@@ -108,7 +108,7 @@ def test_sources_reach_their_targets(spark):
 
 def test_packed_pieces_give_back_all_tokens(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet").limit(200).select("doc_id", "text").union(
-        spark.createDataFrame([(-1, "a<|endoftext|>b"), (-2, None), (-3, "x " * 5000)], DOCS)
+        spark.createDataFrame([(-1, "a<|endoftext|>b"), (-2, None), (-3, "x " * 5000), (-4, "a" + " " * 20000 + "b")], DOCS)
     )
     rows = packing.pack(packing.token_pieces(docs, default_tokenizer())).collect()
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
@@ -135,7 +135,8 @@ def test_every_capacity_limits_a_sequence():
         assert own.sum() <= 100 and len(own) <= 3 and (own**2).sum() <= 4000
 
 
-def test_neighbours_reach_the_recall_of_the_documented_search(spark, data_root):
+def test_neighbours_reach_the_recall_of_the_documented_search(spark, data_root, monkeypatch):
+    monkeypatch.setattr(neighbours, "TASK_QUERIES", 200)
     vectors = spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet").select("vec_id", "embedding")
     # Made-up rows that can't take part, and a vector that occurs thirty times.
     odd = spark.createDataFrame([(-1, None), (-2, [0.0] * 64), (-3, [float("nan")] * 64), (-4, [1.0, None]), (-5, [1.0])], "vec_id long, embedding array<float>")
