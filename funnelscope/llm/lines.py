@@ -90,10 +90,18 @@ def _verified(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([one_edit(u, v) for u, v in zip(a, b)], dtype=bool)
 
 
+def _shared(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` stands in more than one of them.
+
+    Keys are counted before they move, and a join can split the rows of a frequent key.
+    """
+    repeated = rows.groupBy(key).count().where("count > 1").select(key)
+    return rows.join(repeated, key, "left_semi")
+
+
 def _near_lines(docs: DataFrame, first: DataFrame) -> DataFrame:
     """Each distinct line (at) that is one edit from an earlier one (near)."""
-    halves = first.select("at", F.explode("halves").alias("half"))
-    sharing = halves.withColumn("n", F.count("*").over(Window.partitionBy("half"))).where("n > 1")
+    sharing = _shared(first.select("at", F.explode("halves").alias("half")), "half")
     wanted = sharing.groupBy("at.doc_id").agg(F.collect_set("at.line").alias("wanted"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = tx.stored(
@@ -102,15 +110,16 @@ def _near_lines(docs: DataFrame, first: DataFrame) -> DataFrame:
         .select(F.struct("doc_id", "line").alias("at"), "words", "keys"),
         "near_lines",
     )
-    keys = texts.select("at", F.posexplode("keys").alias("deleted", "key"))  # deleted 0: the whole line
+    # Deleted 0 is the whole line.
+    keys = tx.stored(_shared(texts.select("at", F.posexplode("keys").alias("deleted", "key")), "key"), "shared_variants")
     whole, by_key = F.col("deleted") == 0, Window.partitionBy("key")
-    earliest = F.least(
-        F.when(~whole, F.min("at").over(Window.partitionBy("key", "deleted"))),
-        F.when(whole, F.min(F.when(~whole, F.col("at"))).over(by_key)).otherwise(
-            F.min(F.when(whole, F.col("at"))).over(by_key)
-        ),
+    least = lambda which: F.min(F.when(which, F.col("least"))).over(by_key)
+    # At most one row per place in a line for each key, however many lines share it.
+    earliest = keys.groupBy("key", "deleted").agg(F.min("at").alias("least")).select(
+        "key", "deleted",
+        F.when(whole, least(~whole)).otherwise(F.least("least", least(whole))).alias("near"),
     )
-    pairs = keys.withColumn("near", earliest).where("near < at").select("at", "near").distinct()
+    pairs = keys.join(earliest, ["key", "deleted"]).where("near < at").select("at", "near").distinct()
     words = texts.select(F.col("at").alias("of"), "words")
     return (
         pairs.join(words.withColumnRenamed("words", "a"), F.col("at") == F.col("of")).drop("of")
