@@ -17,7 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelscope.operators import funnels, journeys, opportunities, quality, segments
+from funnelscope.operators import baskets, funnels, journeys, opportunities, quality, segments
 from funnelscope.sources import reports, sessions, storage
 from funnelscope.sources.schema import REPORT_SCHEMAS
 
@@ -447,6 +447,35 @@ def product_performance(spark, tables_dir):
     return journeys.product_performance(lines, products, _visits(spark, tables_dir))
 
 
+def _lines(spark, tables_dir):
+    return spark.read.parquet(table_path(tables_dir, "product_hits"))
+
+
+def cart_value_analysis(spark, tables_dir):
+    """Number and value of baskets per device that were bought, left at checkout or left before."""
+    return baskets.cart_values(_lines(spark, tables_dir), _visits(spark, tables_dir))
+
+
+def abandoned_basket_visitors(spark, tables_dir):
+    """Visitors whose last basket was never bought, with its products and value."""
+    return baskets.abandoned_baskets(_lines(spark, tables_dir), _visits(spark, tables_dir))
+
+
+def products_bought_together(spark, tables_dir):
+    """Products bought in the same visit, and how much more often than by chance."""
+    return baskets.bought_together(_lines(spark, tables_dir), _visits(spark, tables_dir))
+
+
+def checkout_exit_pages(spark, tables_dir, start=None, end=None):
+    """The pages on which visits end without a purchase after checkout has started."""
+    return baskets.checkout_exit_pages(sessions.date_range(_visits(spark, tables_dir), start, end))
+
+
+def ordered_checkout_funnel(spark, tables_dir, start=None, end=None):
+    """Visitors who took the purchase steps in order, beside all who took each step."""
+    return baskets.ordered_checkout_funnel(load_sessions(spark, tables_dir, start, end))
+
+
 # Data handling ---------------------------------------------------------------------------
 
 
