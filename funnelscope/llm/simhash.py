@@ -148,6 +148,20 @@ def fingerprint_links(fingerprints: DataFrame, radius: int = MAX_BITS) -> DataFr
     return shards.select("members").mapInPandas(linked, "a long, b long")
 
 
+def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
+    """Per row of ``docs``: doc_id, version of the text, fingerprint, and root and smallest id of its component."""
+    marked = tx.saved(docs.select(
+        "doc_id", tx.version().alias("version"), text_simhash("text", F.lit(shingle_words)).alias("fingerprint")
+    ))
+    distinct = tx.saved(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
+    roots = components(fingerprint_links(distinct, radius))
+    rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
+    )
+    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
+    return marked.join(rooted.join(smallest, "root").select("fingerprint", "root", "component_id"), "fingerprint")
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = MAX_BITS
 ) -> DataFrame:
@@ -155,21 +169,21 @@ def near_duplicate_groups(
 
     ``fingerprint`` is 16 hex digits; ``component_id`` is the smallest id in the component.
     """
-    marked = tx.saved(docs.select("doc_id", text_simhash("text", F.lit(shingle_words)).alias("fingerprint")))
-    distinct = tx.saved(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
-    roots = components(fingerprint_links(distinct, radius))
-    rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
-    )
-    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    classes = rooted.join(smallest, "root").select("fingerprint", "component_id")
-    return marked.join(classes, "fingerprint").select(
+    return _grouped(docs, shingle_words, radius).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = MAX_BITS) -> DataFrame:
-    """``docs`` with only the row of the smallest id of each group of near duplicates."""
-    groups = near_duplicate_groups(docs, shingle_words, radius)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id"])
+    """``docs`` with only the row of the smallest id of each group of near duplicates.
+
+    Different texts under one id are told apart; of rows that repeat id and text one stays.
+    """
+    candidate = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "version")
+    best = _grouped(docs, shingle_words, radius).groupBy("root").agg(F.min(candidate).alias("best"))
+    row = F.struct(*docs.columns)
+    kept = docs.select(row.alias("document"), F.col("doc_id").alias("id"), tx.version().alias("version")).join(
+        best.select(F.col("best.doc_id").alias("best_id"), F.col("best.version").alias("best_version")),
+        F.col("id").eqNullSafe(F.col("best_id")) & (F.col("version") == F.col("best_version")), "left_semi",
+    )
+    return kept.dropDuplicates(["id", "version"]).select("document.*")

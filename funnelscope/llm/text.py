@@ -6,7 +6,8 @@ from itertools import repeat
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from funnelscope.sources import storage
 
@@ -24,6 +25,11 @@ def hashes(items, count: int, seed: int = 0) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, items, repeat(seed)), np.uint64, count)
 
 
+def version(text: str = "text") -> Column:
+    """A number that tells apart different texts under the same document id."""
+    return F.xxhash64(text)
+
+
 def saved(df: DataFrame) -> DataFrame:
     """``df`` computed once into the shared checkpoint folder, for results used several times."""
     storage.shared_dir(df.sparkSession)
