@@ -18,12 +18,13 @@ it, and only those emit variants.
 Defined results: lines are compared by words, ignoring the case of A-Z and the kind of
 white space; lines under ``LEAST_WORDS`` words are never dropped, and lines under
 ``NEAR_WORDS`` only when equal, as one word changes what a short line says; rows that
-repeat a document id count as one document; NULL and empty texts have no lines.
+repeat id and text count as one document, different texts under one id as several, and a
+document without an id comes before all others; NULL and empty texts have no lines.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -41,7 +42,7 @@ def _described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Per line: its place, a 128-bit digest in two numbers, and the keys of its halves."""
     for batch in batches:
         rows = []
-        for doc_id, text in zip(batch["doc_id"], batch["text"]):
+        for doc_id, version, text in zip(batch["doc_id"], batch["version"], batch["text"]):
             for number, line in enumerate((text or "").split("\n")):
                 words = tx.words(line)
                 if len(words) < LEAST_WORDS:
@@ -53,18 +54,18 @@ def _described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     for half in {len(words) // 2, (len(words) - 1) // 2}:
                         halves += [b"%d<" % half + b" ".join(words[:half]), b"%d>" % half + b" ".join(words[-half:])]
                 digest = tx.hashes([whole], 1)[0], tx.hashes([whole], 1, 1)[0]
-                rows.append((doc_id, number, *np.array(digest).view(np.int64), tx.hashes(halves, len(halves)).view(np.int64)))
-        yield pd.DataFrame(rows, columns=["doc_id", "line", "low", "high", "halves"])
+                rows.append((doc_id, version, number, *np.array(digest).view(np.int64), tx.hashes(halves, len(halves)).view(np.int64)))
+        yield pd.DataFrame(rows, columns=["doc_id", "version", "line", "low", "high", "halves"])
 
 
 def _variants(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Per wanted line: its words and the keys of the line and of its one-word deletions."""
     for batch in batches:
         rows = []
-        for doc_id, text, wanted in zip(batch["doc_id"], batch["text"], batch["wanted"]):
+        for doc_id, version, text, wanted in zip(batch["doc_id"], batch["version"], batch["text"], batch["wanted"]):
             lines = text.split("\n")
             for number in wanted:
-                words = tx.words(lines[number]) if number < len(lines) else []
+                words = tx.words(lines[number])
                 h = tx.hashes(words, len(words))
                 # Position-dependent sums: word i counts with the i-th power of an odd number.
                 power = np.cumprod(np.full(len(h) + 1, 0x9E3779B97F4A7C15, np.uint64))
@@ -72,8 +73,20 @@ def _variants(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 moved = np.concatenate([[np.uint64(0)], np.cumsum(h[1:] * power[:-2], dtype=np.uint64)])
                 keys = before[:-1] + (moved[-1] - moved) if len(h) else h
                 keys = np.concatenate([before[-1:], keys]).view(np.int64)
-                rows.append((doc_id, number, b" ".join(words), keys))
-        yield pd.DataFrame(rows, columns=["doc_id", "line", "words", "keys"])
+                rows.append((doc_id, version, number, b" ".join(words), keys))
+        yield pd.DataFrame(rows, columns=["doc_id", "version", "line", "words", "keys"])
+
+
+def _by_line(docs: DataFrame, described: Callable, *columns: str, fields: str) -> DataFrame:
+    """Rows of ``described`` for each line, with the line's place as the struct ``at``.
+
+    Ids travel as text, as pandas would round large numbers beside a NULL.
+    """
+    rows = docs.select(F.col("doc_id").cast("string"), *columns).mapInPandas(
+        described, f"doc_id string, version long, line int, {fields}"
+    )
+    at = F.struct(F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id"), "version", "line")
+    return rows.select(at.alias("at"), *[c for c in rows.columns if c not in ("doc_id", "version", "line")])
 
 
 def one_edit(a: bytes, b: bytes) -> bool:
@@ -102,13 +115,12 @@ def _shared(rows: DataFrame, key: str) -> DataFrame:
 def _near_lines(docs: DataFrame, first: DataFrame) -> DataFrame:
     """Each distinct line (at) that is one edit from an earlier one (near)."""
     sharing = _shared(first.select("at", F.explode("halves").alias("half")), "half")
-    wanted = sharing.groupBy("at.doc_id").agg(F.collect_set("at.line").alias("wanted"))
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    wanted = sharing.groupBy(F.col("at.doc_id").alias("of"), F.col("at.version").alias("text_version")).agg(
+        F.collect_set("at.line").alias("wanted")
+    )
+    chosen = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("text_version")))
     texts = tx.stored(
-        docs.select("doc_id", "text").join(wanted, "doc_id")
-        .mapInPandas(_variants, f"doc_id {kind}, line int, words binary, keys array<long>")
-        .select(F.struct("doc_id", "line").alias("at"), "words", "keys"),
-        "near_lines",
+        _by_line(chosen, _variants, "version", "text", "wanted", fields="words binary, keys array<long>"), "near_lines"
     )
     # Deleted 0 is the whole line.
     keys = tx.stored(_shared(texts.select("at", F.posexplode("keys").alias("deleted", "key")), "key"), "shared_variants")
@@ -129,17 +141,11 @@ def _near_lines(docs: DataFrame, first: DataFrame) -> DataFrame:
     )
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """The lines of ``docs`` (doc_id, text) to drop, each with an earlier line like it.
-
-    Returns (doc_id, line, kept_doc_id, kept_line, edits); lines count from 0.
-    """
-    kind = docs.schema["doc_id"].dataType.simpleString()
+def _repeats(docs: DataFrame) -> DataFrame:
+    """Places ``at`` of the lines to drop, each with the place ``kept`` of an earlier line like it."""
+    docs = docs.select("doc_id", "text", tx.version().alias("version")).where("text is not null")
     lines = tx.stored(
-        docs.select("doc_id", "text")
-        .mapInPandas(_described, f"doc_id {kind}, line int, low long, high long, halves array<long>")
-        .select(F.struct("doc_id", "line").alias("at"), "low", "high", "halves"),
-        "lines",
+        _by_line(docs, _described, "version", "text", fields="low long, high long, halves array<long>"), "lines"
     )
     first = tx.stored(
         lines.groupBy("low", "high").agg(F.min("at").alias("at"), F.count("*").alias("n"), F.first("halves").alias("halves")),
@@ -151,10 +157,18 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         known.select("low", "high", F.col("at").alias("first"), "near"), ["low", "high"]
     )
     kept = F.coalesce("near", "first")
-    return found.where(kept < F.col("at")).select(
-        "at.doc_id", "at.line", kept["doc_id"].alias("kept_doc_id"), kept["line"].alias("kept_line"),
-        F.when(F.col("near").isNull(), 0).otherwise(1).alias("edits"),
-    ).distinct()
+    edits = F.when(F.col("near").isNull(), 0).otherwise(1)
+    return found.where(kept < F.col("at")).select("at", kept.alias("kept"), edits.alias("edits")).distinct()
+
+
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """The lines of ``docs`` (doc_id, text) to drop, each with an earlier line like it.
+
+    Returns (doc_id, line, kept_doc_id, kept_line, edits); lines count from 0.
+    """
+    return _repeats(docs).select(
+        "at.doc_id", "at.line", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.line").alias("kept_line"), "edits"
+    )
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -162,11 +176,18 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
 
     Documents left without any words by that are dropped; all others keep their rows.
     """
-    drop = repeated_lines(docs).groupBy("doc_id").agg(F.collect_list("line").alias("_dropped"))
-    kept = F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("_dropped", i))
-    edited = docs.join(drop, "doc_id", "left").withColumn(
-        "text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    ).where(F.col("_dropped").isNull() | F.col("text").rlike(tx.WORD_PATTERN))
+    drop = _repeats(docs).groupBy(F.col("at.doc_id").alias("of"), F.col("at.version").alias("text_version")).agg(
+        F.collect_list("at.line").alias("dropped")
+    )
+    rows = docs.select(F.struct(*docs.columns).alias("document"), F.col("doc_id").alias("id"), tx.version().alias("version"))
+    text, dropped = F.col("document.text"), F.col("dropped")
+    kept = F.array_join(F.filter(F.split(text, "\n", -1), lambda line, i: ~F.array_contains(dropped, i)), "\n")
+    edited = rows.join(
+        drop, F.col("id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("text_version")), "left"
+    ).select("document", F.when(dropped.isNull(), text).otherwise(kept).alias("left"), dropped.isNull().alias("whole"))
+    new = {"text": F.col("left")}
     if "n_chars" in docs.columns:
-        edited = edited.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return edited.select(*docs.columns)
+        new["n_chars"] = F.char_length("left").cast(docs.schema["n_chars"].dataType)
+    return edited.where(F.col("whole") | F.col("left").rlike(tx.WORD_PATTERN)).select(
+        *[new.get(c, F.col("document")[c]).alias(c) for c in docs.columns]
+    )
