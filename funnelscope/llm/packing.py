@@ -8,7 +8,8 @@ in every capacity and the smallest weighted norm of what is left there afterward
 opens a new one.
 
 Pieces are dealt out evenly over tasks by a hash and packed a batch at a time, with open
-sequences carried from batch to batch, so a task holds lengths and no tokens.
+sequences carried from batch to batch, so a task holds lengths and no tokens. They are
+packed in the order of the hash, so a task that has to run again packs them as before.
 
 Defined results: NULL and empty texts are a single end id; repeated rows are packed as
 often as they occur; an empty table gives no sequences.
@@ -23,6 +24,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -81,6 +83,7 @@ def token_pieces(
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())
 
+    # Ids travel as text, as pandas would round large numbers beside a NULL.
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = encoder(tokenizer.value)
         for batch in batches:
@@ -94,10 +97,10 @@ def token_pieces(
                     rows.append((doc_id, piece, start, end - start, data[start:end].tobytes()))
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(
-        cut, f"doc_id {kind}, piece int, start long, length long, ids binary"
+    pieces = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
+        cut, "doc_id string, piece int, start long, length long, ids binary"
     )
+    return pieces.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
 class Packer:
@@ -151,11 +154,12 @@ def pack(
     if limits[1] < 1 or limits[2] < sequence_tokens**2:
         raise ValueError("each limit must admit one piece of full length")
 
-    def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer, task = Packer(limits, weights), TaskContext.get().partitionId() << 40
         for batch in batches:
-            sequence, offset = packer.place(batch["length"].to_numpy())
-            yield batch.assign(sequence_id=sequence + task, offset=offset)
+            sequence, offset = packer.place(batch.column("length").to_numpy())
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sequence + task), pa.array(offset)], schema.names)
 
-    schema = T.StructType(pieces.schema.fields).add("sequence_id", "long").add("offset", "long")
-    return pieces.repartition(F.xxhash64("doc_id", "piece")).mapInPandas(placed, schema)
+    schema = T.StructType([*pieces.schema.fields]).add("sequence_id", "long").add("offset", "long")
+    order = F.xxhash64(*pieces.columns)
+    return pieces.repartition(order).sortWithinPartitions(order).mapInArrow(placed, schema)
