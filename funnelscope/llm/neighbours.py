@@ -14,7 +14,7 @@ about ``TASK_QUERIES`` queries, so more vectors or queries mean more tasks, not
 Equal vectors are one graph node that lists its smallest ids, as many as a result can use.
 
 Defined results: vectors that are NULL, empty, all zero, or hold NULL or non-finite
-values take no part, nor do those of another length than most; a query's own row is never
+values take no part, nor do those of another length than most or without an id; a query's own row is never
 its neighbour; ties go to the smaller id; with fewer candidates than asked for, all are
 returned.
 """
@@ -180,7 +180,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, beam: int
     precision; a query's own id is left out of its result.
     """
     doubles = F.col("embedding").cast("array<double>").alias("vector")
-    good = tx.saved(vectors.where(usable(F.col("embedding"))).select("vec_id", doubles))
+    good = tx.saved(vectors.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select("vec_id", doubles))
     length = good.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     width, total = (length["n"], length["count"]) if length else (0, 0)
     good = good.where(F.size("vector") == width)
