@@ -56,17 +56,17 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = _table(spark, tables_dir, "pages").select("page_id", "url", F.encode("html", "UTF-8").alias("payload"))
     path = storage.new_output_dir(spark, "archives")
     warc.write_archives(pages, path)
-    number = lambda name: F.regexp_extract(name, r"(-?\d+)>$", 1).cast("long")
     read = tx.saved(
-        warc.reassemble(warc.read_records(spark, path)).where("intact").select(
-            number("record_id").alias("page_id"), F.octet_length("payload").cast("long").alias("bytes"),
-            "payload_digest", F.col("type").alias("record_type"), number("refers_to").alias("refers_to"),
-        )
+        warc.reassemble(warc.read_records(spark, path)).where("intact")
+        .withColumn("bytes", F.octet_length("payload").cast("long")).drop("payload")
     )
-    stored = read.where("record_type = 'response'").select(F.col("page_id").alias("stored_id"), F.col("bytes").alias("stored"))
+    stored = read.where("type = 'response'").select(F.col("record_id").alias("stored_id"), F.col("bytes").alias("stored"))
+    number = lambda name: warc.page_id(F.col(name)).cast("long")
     return read.join(stored, F.col("refers_to") == F.col("stored_id"), "left").select(
-        "page_id", F.coalesce("stored", "bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"
-    )
+        number("record_id").alias("page_id"), F.coalesce("stored", "bytes").alias("payload_bytes"), "payload_digest",
+        F.col("type").alias("record_type"), number("refers_to").alias("refers_to"),
+        F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))).alias("copy"),
+    ).drop("copy")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,8 +10,10 @@ missing and that their lengths add up to the declared total, and removes the fra
 archive is read as a stream of lines by one task, and holds one record in memory at a time.
 
 Defined results: a NULL payload is empty; records with missing segments or a wrong total
-are returned with ``intact`` false; segments may come in any order and from any file; a
-page stored twice under one id is one record with doubled segments, which isn't intact.
+are returned with ``intact`` false; segments may come in any order and from any file.
+Records are named by page id and payload, so different payloads under one id stay apart;
+a record that is stored repeatedly comes back once, with the number of its ``copies``. A
+page without an id is stored like any other.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ import hashlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,13 +75,23 @@ def _record(content: bytes, **fields: object) -> bytes:
     return head.encode() + b"\r\n\r\n" + content
 
 
+def record_name(page_id: object, digest: str, *part: int) -> str:
+    """The id of the record, or of one of its later segments, that holds a page's payload."""
+    return "<" + NAME + ":".join(map(str, ("" if page_id is None else page_id, digest, *part))) + ">"
+
+
+def page_id(name: Column) -> Column:
+    """The page id, as text, in a record id; NULL if the page had none."""
+    return F.nullif(F.regexp_extract(name, rf"^<{NAME}(.*):[A-Z2-7]+>$", 1), F.lit(""))
+
+
 def page_records(page_id: object, url: str | None, payload: bytes, digest: str, refers_to: object) -> list[bytes]:
     """The archive records of one page, without the blank lines that end each."""
-    name = f"<{NAME}{page_id}>"
+    name = record_name(page_id, digest)
     about = {"WARC_Target_URI": " ".join((url or "").split()), "WARC_Payload_Digest": f"sha1:{digest}"}
     if refers_to is not None:
         head = b"HTTP/1.1 200 OK\r\n\r\n"
-        return [_record(head, WARC_Type="revisit", WARC_Record_ID=name, WARC_Refers_To=f"<{NAME}{refers_to}>", **about)]
+        return [_record(head, WARC_Type="revisit", WARC_Record_ID=name, WARC_Refers_To=record_name(refers_to, digest), **about)]
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nTransfer-Encoding: chunked\r\n\r\n" + chunked(payload)
     if len(block) <= SEGMENT_BYTES:
         return [_record(block, WARC_Type="response", WARC_Record_ID=name, **about)]
@@ -87,7 +99,7 @@ def page_records(page_id: object, url: str | None, payload: bytes, digest: str,
     records = [_record(parts[0], WARC_Type="response", WARC_Record_ID=name, WARC_Segment_Number=1, **about)]
     for number, part in enumerate(parts[1:], 2):
         records.append(_record(
-            part, WARC_Type="continuation", WARC_Record_ID=f"<{NAME}{page_id}:{number}>", WARC_Segment_Origin_ID=name,
+            part, WARC_Type="continuation", WARC_Record_ID=record_name(page_id, digest, number), WARC_Segment_Origin_ID=name,
             WARC_Segment_Number=number, WARC_Segment_Total_Length=len(block) if number == len(parts) else None,
         ))
     return records
@@ -113,7 +125,7 @@ def write_archives(pages: DataFrame, path: str, revisit_bytes: int = 0) -> None:
                 records += page_records(page_id, url, payload, digest, refers_to)
             yield pd.DataFrame({"record": records})
 
-    refers_to = F.when(long_enough & (F.col("first") != F.col("page_id")), F.col("first").cast("string"))
+    refers_to = F.when(long_enough & ~F.col("first").eqNullSafe(F.col("page_id")), F.col("first").cast("string"))
     (
         marked.join(repeats, "sha1", "left")
         .select(F.col("page_id").cast("string"), "url", "payload", "sha1", refers_to.alias("refers_to"))
@@ -174,12 +186,14 @@ def _payload(blocks: pd.Series) -> pd.Series:
 
 
 def reassemble(records: DataFrame) -> DataFrame:
-    """Whole records (record_id, type, refers_to, payload_digest, intact, payload).
+    """Whole records (record_id, type, refers_to, payload_digest, copies, intact, payload).
 
     ``payload`` is NULL where ``intact`` is false.
     """
     part = F.struct("segment", "total_length", "type", "refers_to", "payload_digest", "content")
-    whole = records.groupBy("origin").agg(F.sort_array(F.collect_list(part)).alias("parts"))
+    whole = records.groupBy("origin").agg(
+        F.sort_array(F.collect_set(part)).alias("parts"), F.count_if(F.col("segment") == 1).alias("copies")
+    )
     numbers, first = F.col("parts.segment"), F.col("parts")[0]
     block = F.array_join(F.transform("parts", lambda p: p["content"].cast("string")), "").cast("binary")
     total = F.element_at("parts", -1)["total_length"]
@@ -188,6 +202,6 @@ def reassemble(records: DataFrame) -> DataFrame:
     ).otherwise(F.lit(True))
     return whole.withColumn("block", block).select(
         F.col("origin").alias("record_id"), first["type"].alias("type"), first["refers_to"].alias("refers_to"),
-        first["payload_digest"].alias("payload_digest"), intact.alias("intact"),
+        first["payload_digest"].alias("payload_digest"), "copies", intact.alias("intact"),
         _payload(F.when(intact, F.col("block"))).alias("payload"),
     )
