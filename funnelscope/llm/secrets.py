@@ -4,9 +4,13 @@ Three forms are always reported: values assigned to a name such as ``password``
 ``api_key``, access key ids, and long hexadecimal strings. Beyond these, every long
 unbroken string is scanned with a sliding window whose character counts are updated one
 character at a time. Each character class (hexadecimal, letters and digits, Base64) has
-its own least Shannon entropy; windows at or above it that mix letters and digits are
-merged into ``entropy`` spans. Spans that match the allow-list, such as UUIDs and sample
-values, are suppressed, and so are spans inside one already reported.
+its own least Shannon entropy, and a window is held to that of the narrowest class that
+has all its characters. Windows at or above it that mix letters and digits, or capitals
+and small letters more than joined words mostly do, are merged into ``entropy`` spans.
+
+Windows that touch an allowed value are left out, the rest of the string is scanned:
+UUIDs, dates, and sample values, which reach from one ``/`` or ``=`` to the next. Entropy
+spans inside a span already reported are left out too.
 
 Defined results: NULL and empty texts have no spans; texts are scanned whole; positions
 count code points from 0, ends exclusive; repeated rows give repeated results.
@@ -32,17 +36,19 @@ KINDS = ("assign", "access", "hex", "entropy")
 
 WINDOW = 20
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
-# Character class and the least entropy, in bits per character, of a window of it.
+# Runs of a character class and the least entropy, in bits per character, of a window in them.
 CLASSES = (
-    (re.compile(r"[0-9a-fA-F]+"), 3.0),
-    (re.compile(r"[A-Za-z0-9]+"), 3.6),
-    (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.8),
-)
-ALLOWED = (
-    re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),
-    re.compile(r"example|sample|dummy|placeholder", re.I),
-    re.compile(r"\d{4}-\d\d-\d\d"),
+    (re.compile(r"[0-9a-fA-F]{%d,}" % WINDOW), 3.0),
+    (re.compile(r"[A-Za-z0-9]{%d,}" % WINDOW), 3.6),
+    (CANDIDATE, 3.8),
 )
+# A window with fewer digits must have as many capitals and small letters as joined words rarely have.
+LEAST_DIGITS = 2
+LEAST_OF_EACH_CASE = 6
+UUID = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
+SAMPLE = re.compile(r"example|sample|dummy|placeholder", re.I)
+DATE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
+PART = re.compile(r"[^/=]+")
 # n log2 n for each count that a window can hold.
 _N_LOG_N = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
 
@@ -50,18 +56,21 @@ Span = tuple[int, int, int]
 
 
 def entropy_spans(value: str, least: float) -> list[tuple[int, int]]:
-    """Merged windows of ``value`` that mix letters and digits and reach the entropy."""
+    """Merged windows of ``value`` that mix kinds of characters and reach the entropy."""
     counts: dict[str, int] = {}
-    total, digits, spans = 0.0, 0, []
+    total, digits, capitals, small, spans = 0.0, 0, 0, 0, []
     for i, c in enumerate(value):
         n = counts.get(c, 0)
         counts[c] = n + 1
         total += _N_LOG_N[n + 1] - _N_LOG_N[n]
         digits += c.isdigit()
+        capitals += c.isupper()
+        small += c.islower()
         if i < WINDOW - 1:
             continue
         start = i - WINDOW + 1
-        if 2 <= digits < WINDOW and math.log2(WINDOW) - total / WINDOW >= least:
+        mixed = LEAST_DIGITS <= digits < WINDOW or min(capitals, small) >= LEAST_OF_EACH_CASE
+        if mixed and math.log2(WINDOW) - total / WINDOW >= least:
             if spans and spans[-1][1] >= start:
                 spans[-1] = (spans[-1][0], i + 1)
             else:
@@ -70,9 +79,32 @@ def entropy_spans(value: str, least: float) -> list[tuple[int, int]]:
         counts[old] -= 1
         total -= _N_LOG_N[counts[old] + 1] - _N_LOG_N[counts[old]]
         digits -= old.isdigit()
+        capitals -= old.isupper()
+        small -= old.islower()
     return spans
 
 
+def _without_allowed(value: str) -> str:
+    """``value`` with spaces in place of allowed values."""
+    blank = lambda m: " " * len(m[0])
+    value = DATE.sub(blank, UUID.sub(blank, value))
+    return PART.sub(lambda m: blank(m) if SAMPLE.search(m[0]) else m[0], value) if SAMPLE.search(value) else value
+
+
+def _random_spans(value: str) -> list[tuple[int, int]]:
+    """Spans of an unbroken string that are random by the measure of any character class."""
+    value, merged = _without_allowed(value), []
+    for start, end in sorted(
+        (run.start() + s, run.start() + e)
+        for members, least in CLASSES for run in members.finditer(value) for s, e in entropy_spans(run[0], least)
+    ):
+        if merged and merged[-1][1] >= start:
+            merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
+        else:
+            merged.append((start, end))
+    return merged
+
+
 def find_secrets(text: str | None) -> list[Span]:
     """Spans (start, kind as a position in ``KINDS``, end) in order."""
     text = text or ""
@@ -83,10 +115,7 @@ def find_secrets(text: str | None) -> list[Span]:
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     known = list(found)
     for m in CANDIDATE.finditer(text):
-        if any(allowed.search(m[0]) for allowed in ALLOWED):
-            continue
-        least = next(bits for members, bits in CLASSES if members.fullmatch(m[0]))
-        for start, end in entropy_spans(m[0], least):
+        for start, end in _random_spans(m[0]):
             start, end = start + m.start(), end + m.start()
             if not any(s <= start and end <= e for s, _, e in known):
                 found.append((start, 3, end))
