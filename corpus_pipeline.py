@@ -15,6 +15,11 @@ from funnelscope.llm.queries import default_tokenizer
 from funnelscope.sources import storage
 
 
+# Shorter lines are often the end of a wrapped sentence, a heading or a bracket, which a text needs
+# even if another text has the same.
+LEAST_LINE_WORDS = 5
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those that no learned language codes in under 8 bits a byte."""
     model = language.fit(docs.select(F.col("doc_id").alias("key"), "text", "lang"))
@@ -23,8 +28,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take lines out of the texts that repeat an earlier line."""
-    return lines.without_repeated_lines(docs)
+    """Take lines of ``LEAST_LINE_WORDS`` words or more out of the texts that repeat an earlier line."""
+    return lines.without_repeated_lines(docs, LEAST_LINE_WORDS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,10 +16,10 @@ Only lines that share their first or last half with another line can be one edit
 it, and only those emit variants.
 
 Defined results: lines are compared by words, ignoring the case of A-Z and the kind of
-white space; lines under ``LEAST_WORDS`` words are never dropped, and lines under
-``NEAR_WORDS`` only when equal, as one word changes what a short line says; rows that
-repeat id and text count as one document, different texts under one id as several, and a
-document without an id comes before all others; NULL and empty texts have no lines.
+white space; lines without words are never dropped, and lines under ``NEAR_WORDS`` words
+only when equal, as one word changes what a short line says; rows that repeat id and text
+count as one document, different texts under one id as several, and a document without an
+id comes before all others; NULL and empty texts have no lines.
 """
 
 from __future__ import annotations
@@ -34,18 +34,18 @@ from pyspark.sql import types as T
 
 from funnelscope.llm import text as tx
 
-LEAST_WORDS = 5
-NEAR_WORDS = 10
+LEAST_WORDS = 1
+NEAR_WORDS = 5
 
 
-def _described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per line: its place, a 128-bit digest in two numbers, and the keys of its halves."""
+def _described(batches: Iterator[pd.DataFrame], least_words: int) -> Iterator[pd.DataFrame]:
+    """Per line of enough words: its place, a 128-bit digest in two numbers, and the keys of its halves."""
     for batch in batches:
         rows = []
         for doc_id, version, text in zip(batch["doc_id"], batch["version"], batch["text"]):
             for number, line in enumerate((text or "").split("\n")):
                 words = tx.words(line)
-                if len(words) < LEAST_WORDS:
+                if len(words) < max(1, least_words):
                     continue
                 whole = b" ".join(words)
                 halves = []
@@ -141,11 +141,12 @@ def _near_lines(docs: DataFrame, first: DataFrame) -> DataFrame:
     )
 
 
-def _repeats(docs: DataFrame) -> DataFrame:
+def _repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Places ``at`` of the lines to drop, each with the place ``kept`` of an earlier line like it."""
     docs = docs.select("doc_id", "text", tx.version().alias("version")).where("text is not null")
+    described = lambda batches: _described(batches, least_words)
     lines = tx.stored(
-        _by_line(docs, _described, "version", "text", fields="low long, high long, halves array<long>"), "lines"
+        _by_line(docs, described, "version", "text", fields="low long, high long, halves array<long>"), "lines"
     )
     first = tx.stored(
         lines.groupBy("low", "high").agg(F.min("at").alias("at"), F.count("*").alias("n"), F.first("halves").alias("halves")),
@@ -171,12 +172,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def without_repeated_lines(docs: DataFrame) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and ``n_chars`` counted anew.
 
+    Lines under ``least_words`` words stay, and so do lines without words.
     Documents left without any words by that are dropped; all others keep their rows.
     """
-    drop = _repeats(docs).groupBy(F.col("at.doc_id").alias("of"), F.col("at.version").alias("text_version")).agg(
+    drop = _repeats(docs, least_words).groupBy(F.col("at.doc_id").alias("of"), F.col("at.version").alias("text_version")).agg(
         F.collect_list("at.line").alias("dropped")
     )
     rows = docs.select(F.struct(*docs.columns).alias("document"), F.col("doc_id").alias("id"), tx.version().alias("version"))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from funnelscope.llm import components, lines, mixing, neighbours, packing, simhash
 from funnelscope.llm.queries import default_tokenizer
 
@@ -80,6 +81,15 @@ def test_repeated_lines_are_those_that_comparing_all_finds(spark):
         assert left.get(doc_id) == (text if text is None else "\n".join(kept)) or not "".join(kept).strip()
 
 
+def test_short_lines_repeat_when_equal_and_lines_of_five_words_but_for_one(spark):
+    rows = [(1, "Yes.\none two three four five\na b c d\n\n"), (2, "yes.\none two three four six\na b c e\n\nend"), (3, "one two three four five six")]
+    docs = spark.createDataFrame(rows, DOCS)
+    found = lines.repeated_lines(docs).collect()
+    assert sorted(map(tuple, found)) == [(2, 0, 1, 0, 0), (2, 1, 1, 1, 1), (3, 0, 1, 1, 1)]
+    left = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
+    assert left == {1: rows[0][1], 2: "yes.\na b c e\n\nend"}
+
+
 def test_sources_reach_their_targets(spark):
     rng = random.Random(2)
     rows = [(i, "w " * rng.randint(0, 60), rng.choice(["a", "a", "a", "b", "c", None])) for i in range(900)] + [(1000, None, "z")]
