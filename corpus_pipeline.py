@@ -21,10 +21,10 @@ LEAST_LINE_WORDS = 5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those that no learned language codes in under 8 bits a byte."""
+    """Drop documents whose language is undetermined; unusual texts that have one stay."""
     model = language.fit(docs.select(F.col("doc_id").alias("key"), "text", "lang"))
     found = docs.select(F.struct("*").alias("row"), language.predict(docs, model).alias("found"))
-    return found.where(F.col("found.bits_per_byte") < language.RAW_BITS).select("row.*")
+    return found.where(F.col("found.lang") != language.UNDETERMINED).select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
