@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelscope.llm import language, lines, mixing, neighbours, packing, secrets, simhash, warc
+from funnelscope.llm import alignment, language, lines, mixing, neighbours, packing, personal, search, secrets, simhash, warc
 from funnelscope.llm import text as tx
 from funnelscope.sources import storage
 
@@ -33,6 +33,12 @@ def _held_out(key: str) -> Column:
     return F.pmod(F.crc32(F.col(key).cast("string")), F.lit(HELD_OUT_PARTS)) == 0
 
 
+def _written(spans: Column) -> Column:
+    """Spans as text: kind:start:end, joined by commas."""
+    one = lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))
+    return F.array_join(F.transform(spans, one), ",")
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learned from the labelled four fifths not held out."""
     docs = _table(spark, tables_dir, "documents")
@@ -78,14 +84,11 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document: counts by kind, and all places."""
     spans = F.col("spans")
     of_kind = lambda kind: F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    written = lambda chosen: F.array_join(
-        F.transform(chosen, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ","
-    )
     base = F.filter(spans, lambda s: s["kind"] != secrets.KINDS[-1])
     found = _table(spark, tables_dir, "documents").select("doc_id", secrets.secret_spans("text").alias("spans"))
     return found.select(
-        "doc_id", *map(of_kind, secrets.KINDS[:-1]), F.sha2(written(base), 256).alias("base_sha256"),
-        written(spans).alias("spans"),
+        "doc_id", *map(of_kind, secrets.KINDS[:-1]), F.sha2(_written(base), 256).alias("base_sha256"),
+        _written(spans).alias("spans"),
     )
 
 
@@ -105,3 +108,30 @@ def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of documents that repeat an earlier line but for one word at most."""
     return lines.repeated_lines(_table(spark, tables_dir, "documents"))
+
+
+def aligned_tokens(
+    spark: SparkSession, tables_dir: str, byte_tokenizer: str | None = None, piece_model: str | None = None
+) -> DataFrame:
+    """How the tokens of two vocabularies align in every document, and how usual their links are."""
+    return alignment.link_quality(
+        _table(spark, tables_dir, "documents"), byte_tokenizer or default_tokenizer(),
+        piece_model or alignment.default_piece_model(),
+    )
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data and terms that reveal it in every document: counts by kind, and all places."""
+    spans = F.col("spans")
+    of_kind = lambda kind: F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = F.filter(spans, lambda s: s["kind"].isin(*personal.ENTITIES))
+    found = personal.personal_spans(_table(spark, tables_dir, "documents"))
+    return found.select(
+        "doc_id", *map(of_kind, personal.ENTITIES), F.sha2(_written(base), 256).alias("base_sha256"),
+        _written(spans).alias("spans"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return search.search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
