@@ -15,13 +15,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from funnelscope.functions import measures
 from funnelscope.sources import storage
-from funnelscope.sources.schema import SESSION_COLUMNS, SESSION_SCHEMA, SchemaMismatch, check_session_fields
+from funnelscope.sources.schema import (
+    REQUIRED_FIELDS,
+    SESSION_COLUMNS,
+    SESSION_SCHEMA,
+    SchemaMismatch,
+    check_session_fields,
+)
 
 # Upper bound on rows per written file, so a busy day becomes several files.
 MAX_RECORDS_PER_FILE = 5_000_000
@@ -51,17 +59,47 @@ def read_sessions(spark: SparkSession, path: str | list[str], validate: bool = T
     return spark.read.schema(SESSION_SCHEMA).parquet(*paths).select(*SESSION_COLUMNS)
 
 
-def check_shards(spark: SparkSession, path: str) -> None:
-    """Check the fields of every file at ``path``; an error names the file and the field."""
+def _check_types(spark: SparkSession, files: list[str]) -> None:
+    """Raise for the first of ``files`` in which a field has another type than in the reports.
+
+    Executors read and merge the schemas of all files at once. Only if they disagree are the
+    files halved, until the one at fault is alone.
+    """
+    try:
+        check_session_fields(spark.read.option("mergeSchema", True).parquet(*files).schema)
+    except (SchemaMismatch, PySparkException, Py4JJavaError) as error:
+        if len(files) == 1:
+            raise SchemaMismatch(f"{files[0]}: {error}") from None
+        middle = len(files) // 2
+        _check_types(spark, files[:middle])
+        _check_types(spark, files[middle:])
+
+
+def _files_without_values(rows: DataFrame) -> list[str]:
+    """Files in which a field that reports need has no value in any row, as if it were missing."""
 
-    def check(file: str) -> None:
-        try:
-            check_session_fields(spark.read.parquet(file).schema)
-        except SchemaMismatch as error:
-            raise SchemaMismatch(f"{file}: {error}") from None
+    def has_value(path: str) -> Column:
+        leaf = F.col(path.replace("[]", ""))
+        return F.coalesce(F.exists(leaf, lambda v: v.isNotNull()), F.lit(False)) if "[]" in path else leaf.isNotNull()
 
+    held = [F.bool_or(has_value(path)).alias(f"held_{i}") for i, path in enumerate(REQUIRED_FIELDS)]
+    by_file = rows.groupBy(F.col("_metadata.file_path").alias("file")).agg(*held)
+    return [r.file for r in by_file.where(~F.least(*by_file.columns[1:])).select("file").toLocalIterator()]
+
+
+def check_shards(spark: SparkSession, path: str) -> None:
+    """Check the fields of every file at ``path``; an error names the file and the field.
+
+    Both passes run on the executors: one reads the files' schemas, one looks for fields
+    without values. The driver opens only the files that the second pass names, to tell a
+    missing field from one that is NULL throughout.
+    """
+    rows = spark.read.schema(SESSION_SCHEMA).parquet(path)
+    files = rows.inputFiles()
+    if files:
+        _check_types(spark, files)
     with ThreadPoolExecutor(CHECKS_AT_ONCE) as pool:
-        list(pool.map(check, spark.read.schema(SESSION_SCHEMA).parquet(path).inputFiles()))
+        list(pool.map(lambda file: _check_types(spark, [file]), _files_without_values(rows)))
 
 
 def date_range(sessions: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
