@@ -16,8 +16,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from funnelscope.operators import baskets, funnels, journeys, opportunities, quality, segments
+from funnelscope.operators import baskets, funnels, journeys, opportunities, propensity, quality, segments
 from funnelscope.sources import reports, sessions, storage
 from funnelscope.sources.schema import REPORT_SCHEMAS
 
@@ -476,6 +477,18 @@ def ordered_checkout_funnel(spark, tables_dir, start=None, end=None):
     return baskets.ordered_checkout_funnel(load_sessions(spark, tables_dir, start, end))
 
 
+def purchase_propensity(spark, tables_dir, cut="20241001", out_dir=None):
+    """How likely each visit from day ``cut`` on is to end in a purchase, learned from all visits before.
+
+    The model is stored in ``out_dir``; if it already holds the one for ``cut``, that is used again.
+    """
+    model = storage.join(out_dir or storage.new_output_dir(spark, "purchase_propensity"), f"before_{cut}")
+    visits = propensity.with_history(_visits(spark, tables_dir))
+    if not propensity.is_trained(spark, model):
+        propensity.train(visits.where(F.col("date") < cut), model)
+    return propensity.score(visits.where(F.col("date") >= cut), model)
+
+
 # Data handling ---------------------------------------------------------------------------
 
 
@@ -546,3 +559,12 @@ def streaming_checkout_funnel(spark, tables_dir, state_dir=None, max_files_per_t
     state = state_dir or storage.new_output_dir(spark, "checkout_funnel_stream")
     stream = source.read_session_stream(spark, table_path(tables_dir, "web_sessions"), max_files_per_trigger)
     return jobs.run_checkout_funnel(spark, stream, state)
+
+
+def checkout_abandonment_alerts(spark, tables_dir, wait_hours=24, state_dir=None, max_files_per_trigger=None):
+    """Process the session rows as a stream and return an alert for each checkout left for ``wait_hours``."""
+    from funnelscope.streaming import alerts, source
+
+    state = state_dir or storage.new_output_dir(spark, "checkout_alerts_stream")
+    stream = source.read_session_stream(spark, table_path(tables_dir, "web_sessions"), max_files_per_trigger)
+    return alerts.run_alerts(spark, stream, state, wait_hours)

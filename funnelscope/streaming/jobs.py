@@ -41,14 +41,16 @@ STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 VISIT_PIECES = 64
 
 
-def _start(stream: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+def start(
+    stream: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool, mode: str = "complete"
+) -> StreamingQuery:
     """Start the stream, and wait for its end if it only works off what has arrived."""
 
     def write(batch: DataFrame, number: int) -> None:
         batch.write.mode("overwrite").parquet(storage.join(table_dir, f"{number:012d}"))
 
     spark = stream.sparkSession
-    writer = stream.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint_dir)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     before = spark.conf.get(STATE_STORE_CONF)
     spark.conf.set(STATE_STORE_CONF, ROCKSDB)
@@ -101,7 +103,7 @@ def run_daily_conversion(
 ) -> DataFrame | StreamingQuery:
     """Bring the daily conversion in ``state_dir`` up to date and return it, or keep it current."""
     table, state = storage.join(state_dir, "daily_totals"), storage.join(state_dir, "checkpoint")
-    query = _start(daily_totals_stream(sessions_stream), table, state, available_now)
+    query = start(daily_totals_stream(sessions_stream), table, state, available_now)
     return current_daily_conversion(spark, state_dir) if available_now else query
 
 
@@ -155,5 +157,5 @@ def run_checkout_funnel(
 ) -> DataFrame | StreamingQuery:
     """Bring the funnel in ``state_dir`` up to date and return it, or keep it current."""
     table, state = storage.join(state_dir, "step_visitors"), storage.join(state_dir, "checkpoint")
-    query = _start(step_visitors_stream(sessions_stream), table, state, available_now)
+    query = start(step_visitors_stream(sessions_stream), table, state, available_now)
     return current_checkout_funnel(spark, state_dir) if available_now else query

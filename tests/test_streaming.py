@@ -1,13 +1,15 @@
 """Streaming jobs resume from their checkpoint without losing or double-counting rows."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from funnelscope.operators import funnels
 from funnelscope.sources.sessions import read_sessions
-from funnelscope.streaming import jobs, source
+from funnelscope.streaming import alerts, jobs, source
 from funnelscope.streaming.jobs import daily_conversion_from
+from tests.fixtures import session, sessions_df
 
 
 def _land(df, folder, name):
@@ -72,3 +74,47 @@ def test_a_running_job_returns_its_handle_and_current_report(spark, scratch_dir,
         assert jobs.current_checkout_funnel(spark, state).collect() == funnels.checkout_funnel(s).collect()
     finally:
         query.stop()
+
+
+def test_alerts_are_raised_once_however_rows_arrive(spark, scratch_dir, sf001):
+    s = read_sessions(spark, os.path.join(sf001, "web_sessions.parquet"))
+    whole = os.path.join(scratch_dir, "whole")
+    _land(s, whole, "part0")
+    expected = alerts.run_alerts(spark, source.read_session_stream(spark, whole + "/*"), os.path.join(scratch_dir, "once"))
+    assert expected.count() > 100
+    # The same rows in four deliveries, with a stop after each; the second ends in the middle of equal arrival times.
+    landing, state = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "resumed")
+    day, seen = lambda text: F.col("exported_at") >= F.lit(text).cast("timestamp"), 0
+    middle = s.where(day("2024-05-01")).agg(F.min("exported_at")).first()[0]
+    parts = [
+        s.where(~day("2024-03-01")), s.where(day("2024-03-01") & (F.col("exported_at") <= F.lit(middle))),
+        s.where((F.col("exported_at") == F.lit(middle)) | (day("2024-05-01") & ~day("2024-09-01"))), s.where(day("2024-09-01")),
+    ]
+    for number, part in enumerate(parts):
+        _land(part, landing, f"part{number}")
+        got = alerts.run_alerts(spark, source.read_session_stream(spark, landing + "/*"), state)
+        assert got.count() > seen
+        seen = got.count()
+    assert sorted(got.collect()) == sorted(expected.collect())
+
+
+def test_a_purchase_in_time_prevents_an_alert(spark, scratch_dir):
+    def arrival(visit, visitor, start, arrived, actions, transactions):
+        row = list(session(visit, visitor, "20240101", "desktop", "(none)", "US", actions, transactions, None))
+        row[3], row[5] = (dt.datetime(2024, 1, 1) + dt.timedelta(hours=h) for h in (start, arrived))
+        return tuple(row)
+
+    rows = [
+        arrival(1, "left", 0, 1, ["5"], None), arrival(1, "left", 0, 9, ["5"], None),
+        arrival(2, "bought", 0, 1, ["5"], None), arrival(3, "bought", 2, 25, ["2"], 1),
+        arrival(4, "late", 0, 1, ["5"], None), arrival(5, "late", 2, 26, ["2"], 1),
+        arrival(6, "before", 3, 4, ["5"], None), arrival(7, "before", 2, 5, ["2"], 1),
+        arrival(8, "same", 0, 1, ["5"], 1), arrival(9, None, 0, 1, ["5"], None),
+        # Moves the time on; its own alert is not yet due.
+        arrival(10, "last", 0, 100, ["5"], None), arrival(11, "edge", 0, 76, ["5"], None),
+    ]
+    _land(sessions_df(spark, rows), scratch_dir, "rows")
+    got = alerts.run_alerts(spark, source.read_session_stream(spark, scratch_dir + "/rows"), os.path.join(scratch_dir, "state"))
+    assert sorted((r.fullVisitorId, r.visitId, r.alert_at) for r in got.collect()) == [
+        ("before", 6, dt.datetime(2024, 1, 2, 4)), ("late", 4, dt.datetime(2024, 1, 2, 1)), ("left", 1, dt.datetime(2024, 1, 2, 1)),
+    ]
