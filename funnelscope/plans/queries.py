@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelscope.operators import baskets, funnels, journeys, opportunities, propensity, quality, segments
+from funnelscope.operators import baskets, funnels, journeys, opportunities, propensity, quality, segments, summaries
 from funnelscope.sources import reports, sessions, storage
 from funnelscope.sources.schema import REPORT_SCHEMAS
 
@@ -477,6 +477,21 @@ def ordered_checkout_funnel(spark, tables_dir, start=None, end=None):
     return baskets.ordered_checkout_funnel(load_sessions(spark, tables_dir, start, end))
 
 
+def purchase_curve(spark, tables_dir):
+    """Share of new visitors who had bought after each number of days, by the medium that brought them."""
+    return journeys.purchase_curve(_visits(spark, tables_dir), load_sessions(spark, tables_dir))
+
+
+def visitors_of_date_ranges(spark, tables_dir, ranges: Sequence[tuple[str, str]] | None = None, out_dir=None):
+    """Visitors at each step in date ranges (every month by default), and those back from the range before.
+
+    Daily summaries are stored in ``out_dir`` once; any range is then answered from them.
+    """
+    table = storage.join(out_dir or storage.new_output_dir(spark, "daily_visitors"), "daily_visitors")
+    daily = summaries.stored_daily_visitors(spark, load_sessions(spark, tables_dir), table)
+    return summaries.range_visitors(daily, summaries.months(daily) if ranges is None else ranges)
+
+
 def purchase_propensity(spark, tables_dir, cut="20241001", out_dir=None):
     """How likely each visit from day ``cut`` on is to end in a purchase, learned from all visits before.
 
