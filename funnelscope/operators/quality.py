@@ -118,3 +118,34 @@ def session_quality_profile(sessions: DataFrame) -> DataFrame:
         F.coalesce(F.sum("_repeated"), zero).alias("repeated_hit_rows"),
     )
     return t
+
+
+def product_line_faults(lines: DataFrame, products: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Each product line once, with the array ``reasons`` why it can't be matched or valued; empty for good lines.
+
+    A line's visit must be in ``sessions`` and, in its newest copy, have a hit with the line's
+    number and action. Basket lines need a quantity, all lines a price and a known product.
+    """
+    each = lines.dropDuplicates(["line_id"])
+    hits = F.arrays_zip(F.col("hits.hitNumber"), F.col("hits.eCommerceAction.action_type"))
+    newest = sessions.select("visitId", "exported_at", hits.alias("hits")).groupBy("visitId").agg(
+        F.max_by("hits", "exported_at").alias("hits")
+    )
+    named = F.explode_outer("hits").alias("hit")
+    known = newest.select("visitId", named).select("visitId", F.col("hit.hitNumber").alias("hitNumber"), F.col("hit.action_type").alias("action_type"))
+    known_hits = known.where("hitNumber is not null and action_type is not null").distinct().withColumn("known_hit", F.lit(True))
+    known_visits = newest.select("visitId", F.lit(True).alias("known_visit"))
+    known_products = products.select("sku", F.lit(True).alias("known_sku")).distinct()
+    checked = (
+        each.join(known_visits, "visitId", "left").join(known_hits, ["visitId", "hitNumber", "action_type"], "left")
+        .join(known_products, "sku", "left")
+    )
+    reasons = {
+        "unknown visit": F.col("known_visit").isNull(),
+        "unknown hit": F.col("known_visit").isNotNull() & F.col("known_hit").isNull(),
+        "no sku": F.col("sku").isNull(),
+        "unknown sku": F.col("sku").isNotNull() & F.col("known_sku").isNull(),
+        "no price": F.col("price").isNull(),
+        "no quantity": F.col("quantity").isNull() & F.col("action_type").isin("3", "4"),
+    }
+    return checked.select(*lines.columns, F.array_compact(F.array(*[F.when(c, r) for r, c in reasons.items()])).alias("reasons"))

@@ -18,7 +18,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelscope.operators import baskets, funnels, journeys, opportunities, propensity, quality, segments, summaries
+from funnelscope.operators import (
+    baskets,
+    changes,
+    funnels,
+    intervals,
+    journeys,
+    opportunities,
+    paths,
+    propensity,
+    quality,
+    segments,
+    summaries,
+    traffic,
+)
 from funnelscope.sources import reports, sessions, storage
 from funnelscope.sources.schema import REPORT_SCHEMAS
 
@@ -392,6 +405,11 @@ def opportunity_total(spark, tables_dir, start=None, end=None):
     return opportunities.opportunity_total(load_sessions(spark, tables_dir, start, end), _advice(spark, tables_dir))
 
 
+def opportunity_intervals(spark, tables_dir, start=None, end=None):
+    """How far each opportunity's value, and their total, could be off by chance."""
+    return intervals.opportunity_intervals(load_sessions(spark, tables_dir, start, end), _advice(spark, tables_dir))
+
+
 def recovery_scenarios(spark, tables_dir, start=None, end=None, percents: Sequence[int] = (10, 20, 100)):
     """Checkout abandonment revenue recovered at assumed recovery rates."""
     return opportunities.recovery_scenarios(load_sessions(spark, tables_dir, start, end), percents)
@@ -477,6 +495,24 @@ def ordered_checkout_funnel(spark, tables_dir, start=None, end=None):
     return baskets.ordered_checkout_funnel(load_sessions(spark, tables_dir, start, end))
 
 
+def conversion_change_breakdown(
+    spark, tables_dir, before: tuple[str, str] = ("20240101", "20240630"), after: tuple[str, str] = ("20240701", "20241231")
+):
+    """How much of a change in conversion comes from other traffic, and how much from segments converting differently."""
+    return changes.conversion_change(load_sessions(spark, tables_dir), before, after)
+
+
+def unusual_days(spark, tables_dir, threshold=3.5):
+    """Days whose sessions, transactions or revenue are far from what their weekday and season let expect."""
+    return changes.unusual_days(load_sessions(spark, tables_dir), threshold)
+
+
+def leaving_page_paths(spark, tables_dir, min_pct=5):
+    """Page sequences common among visits that left a basket behind, beside those that bought."""
+    storage.shared_dir(spark)
+    return paths.leaving_paths(_visits(spark, tables_dir), min_pct)
+
+
 def purchase_curve(spark, tables_dir):
     """Share of new visitors who had bought after each number of days, by the medium that brought them."""
     return journeys.purchase_curve(_visits(spark, tables_dir), load_sessions(spark, tables_dir))
@@ -555,6 +591,32 @@ def full_report_run(spark, tables_dir, start=None, end=None, out_dir=None, count
     )
 
 
+def automated_visitors(spark, tables_dir, start=None, end=None, min_pct=2, out_dir=None):
+    """Find crawlers among the visitors, and store the sessions without them for other reports."""
+    folder = out_dir or storage.new_output_dir(spark, "automated_visitors")
+    found = storage.join(folder, "automated_visitors")
+    chosen = load_sessions(spark, tables_dir, start, end)
+    traffic.automated_visitors(chosen, min_pct).write.mode("overwrite").parquet(found)
+    visitors = spark.read.parquet(found)
+    target = table_path(folder, "web_sessions")
+    sessions.write_sessions_by_day(traffic.without_visitors(chosen, visitors), target)
+    return traffic.automated_report(visitors, sessions.read_sessions(spark, target))
+
+
+def check_product_lines(spark, tables_dir, out_dir=None):
+    """Store good product lines for other reports, and list faulty ones with what is wrong."""
+    folder = out_dir or storage.new_output_dir(spark, "product_lines")
+    checked = quality.product_line_faults(
+        _lines(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "products")), load_sessions(spark, tables_dir)
+    )
+    faulty, good = storage.join(folder, "faulty_product_hits"), table_path(folder, "product_hits")
+    storage.shared_dir(spark)
+    checked = checked.checkpoint()
+    checked.where(F.size("reasons") > 0).write.mode("overwrite").parquet(faulty)
+    checked.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(good)
+    return spark.read.parquet(faulty)
+
+
 # Streams ---------------------------------------------------------------------------------
 
 

@@ -57,11 +57,16 @@ def _key(row):
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
 
 
-def assert_same(df, tables_dir: str, name: str, ordered: bool = True) -> None:
-    """The Spark result equals the reference SQL's, column for column and row for row."""
+def assert_same(df, tables_dir: str, name: str, ordered: bool = True, digits: int | None = None) -> None:
+    """The Spark result equals the reference SQL's, column for column and row for row.
+
+    ``digits`` rounds floats first, for results whose last bits depend on the order of a sum.
+    """
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duckdb_rows(tables_dir, reference_sql(name))
     assert s_cols == d_cols, f"{name}: columns {s_cols} != {d_cols}"
+    if digits is not None:
+        s_rows, d_rows = ([tuple(round(v, digits) if isinstance(v, float) else v for v in r) for r in rows] for rows in (s_rows, d_rows))
     if not ordered:
         s_rows = sorted(s_rows, key=_key)
         d_rows = sorted(d_rows, key=_key)
