@@ -13,7 +13,7 @@ from funnelscope.functions import measures
 from funnelscope.functions.rounding import MICROS_PER_DOLLAR, exact, money_r2, percent_r2, r2
 from funnelscope.functions.steps import CHECKOUT_CODE, CHECKOUT_STEPS
 from funnelscope.operators import funnels
-from funnelscope.operators.rollup import step_column
+from funnelscope.operators.rollup import joined_in_parts, step_column
 
 
 def baskets(lines: DataFrame, *by: str) -> DataFrame:
@@ -131,9 +131,9 @@ def ordered_checkout_funnel(sessions: DataFrame) -> DataFrame:
         ).where("since is not null")
     ]
     for code in ("3", CHECKOUT_CODE):
-        hits = known.select(measures.visitor(), F.explode(_times(code)).alias("at"))
+        hits = known.select(measures.visitor(), "visitId", F.explode(_times(code)).alias("at"))
         reached.append(
-            hits.join(reached[-1], measures.VISITOR).where("at >= since")
+            joined_in_parts(hits, reached[-1], measures.VISITOR).where("at >= since")
             .groupBy(measures.VISITOR).agg(F.min("at").alias("since"), F.first("bought_at").alias("bought_at"))
         )
     numbers = reached[0].select(F.lit(0).alias("step"))

@@ -30,6 +30,21 @@ from funnelscope.functions.steps import Step
 SEGMENTATION = "segmentation"
 
 
+# Parts into which the rows of one visitor are dealt when they meet a smaller table.
+VISITOR_PARTS = 16
+
+
+def joined_in_parts(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """Inner join of visit rows with a much smaller table that has each ``key`` once.
+
+    A key's rows are dealt into parts by their visit, and the smaller table is repeated for
+    each part, so the rows of a crawler are spread over many tasks until the join drops them.
+    """
+    part = F.pmod(F.xxhash64("visitId"), F.lit(VISITOR_PARTS)).alias("_part")
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(VISITOR_PARTS - 1).cast("long"))).alias("_part")
+    return rows.select("*", part).join(few.select("*", every), [key, "_part"]).drop("_part")
+
+
 def _ordered_dims(segmentations: Sequence[Sequence[str]]) -> list[str]:
     dims: list[str] = []
     for seg in segmentations:

@@ -333,17 +333,31 @@ def session_step_flags(spark, tables_dir, start=None, end=None):
     return funnels.session_step_flags(load_sessions(spark, tables_dir, start, end))
 
 
+def _flags_table(out_dir, start, end):
+    """Where the visitor flags of a day range are stored; each range has a table of its own."""
+    days = [] if start is None and end is None else [start or "first", end or "last"]
+    return storage.join(out_dir, "-".join(["visitor_step_flags", *days]))
+
+
 def visitor_step_flags(spark, tables_dir, start=None, end=None, out_dir=None):
     """Store one row per visitor with step flags and totals, and return the stored table."""
     flags = funnels.visitor_step_flags(load_sessions(spark, tables_dir, start, end))
-    target = storage.join(out_dir or storage.new_output_dir(spark, "visitor_step_flags"), "visitor_step_flags")
+    target = _flags_table(out_dir or storage.new_output_dir(spark, "visitor_step_flags"), start, end)
     flags.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 
 def stored_flags_funnel(spark, tables_dir, start=None, end=None, aov=None, out_dir=None):
-    """The priced checkout funnel from the stored visitor flags, without going through the hits again."""
-    flags = visitor_step_flags(spark, tables_dir, start, end, out_dir)
+    """The priced checkout funnel from the visitor flags stored in ``out_dir``, without going through the hits again.
+
+    The flags are made and stored if ``out_dir`` has none for the range; to renew them after
+    sessions were added, run :func:`visitor_step_flags`.
+    """
+    stored = out_dir and _flags_table(out_dir, start, end)
+    if stored and "_SUCCESS" in storage.folder_names(spark, stored):
+        flags = spark.read.parquet(stored)
+    else:
+        flags = visitor_step_flags(spark, tables_dir, start, end, out_dir)
     if aov is None:
         value = opportunities.overall_order_value(load_sessions(spark, tables_dir, start, end))
     else:

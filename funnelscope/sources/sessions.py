@@ -156,6 +156,7 @@ def load_deliveries(spark: SparkSession, source: str, out_dir: str, days: Sequen
 
     Returns one row per delivery loaded: its rows, visits that no earlier delivery
     holds, days it has rows of, and those of them that an earlier delivery also held.
+    Earlier deliveries are those in the stored table, so load them in their order.
     """
     check_shards(spark, source)
     raw = read_sessions(spark, source, validate=False)

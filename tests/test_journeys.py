@@ -1,11 +1,14 @@
 """Attribution and stored funnels against plain Python on small made-up visits."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from funnelscope.operators import funnels, journeys
+from funnelscope.operators.rollup import VISITOR_PARTS, joined_in_parts
+from funnelscope.plans import queries
 from tests.fixtures import session, sessions_df
 
 
@@ -38,3 +41,23 @@ def test_the_funnel_report_holds_each_stored_funnel(spark, sf0001, name):
     report = journeys.configured_funnel_report(s, definitions).where((F.col("funnel_name") == name) & (F.col("dimension") == "overall"))
     columns = ["funnel_step", "step_order", "users", "pct_of_top", "dropoff_rate"]
     assert report.orderBy("step_order").select(columns).collect() == funnels.configured_funnel(s, definitions, name).collect()
+
+
+def test_a_busy_visitors_rows_are_spread_before_a_join_drops_them(spark):
+    rows = spark.range(20_000).select(
+        F.when(F.col("id") % 2 == 0, "crawler").otherwise(F.col("id").cast("string")).alias("who"), F.col("id").alias("visitId")
+    )
+    few = spark.createDataFrame([("1", "a"), ("3", "b"), ("gone", "c")], "who string, note string")
+    joined = joined_in_parts(rows, few, "who")
+    assert sorted(map(tuple, joined.collect())) == [("1", 1, "a"), ("3", 3, "b")]
+    spread = rows.groupBy("who", F.pmod(F.xxhash64("visitId"), F.lit(VISITOR_PARTS))).count()
+    assert spread.agg(F.max("count")).first()[0] < 1.2 * 10_000 / VISITOR_PARTS
+
+
+def test_stored_flags_are_used_again(spark, sf0001, scratch_dir):
+    first = queries.stored_flags_funnel(spark, sf0001, "20240101", "20240630", out_dir=scratch_dir).collect()
+    written = {f: os.stat(os.path.join(d, f)).st_mtime_ns for d, _, files in os.walk(scratch_dir) for f in files}
+    assert queries.stored_flags_funnel(spark, sf0001, "20240101", "20240630", out_dir=scratch_dir).collect() == first
+    assert written == {f: os.stat(os.path.join(d, f)).st_mtime_ns for d, _, files in os.walk(scratch_dir) for f in files}
+    other = queries.stored_flags_funnel(spark, sf0001, "20240701", out_dir=scratch_dir).collect()
+    assert other == queries.stored_flags_funnel(spark, sf0001, "20240701").collect() != first
