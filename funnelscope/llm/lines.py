@@ -103,6 +103,19 @@ def _verified(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([one_edit(u, v) for u, v in zip(a, b)], dtype=bool)
 
 
+@F.pandas_udf(T.StringType())
+def _without(texts: pd.Series, dropped: pd.Series) -> pd.Series:
+    """Each text without the lines whose numbers are in ``dropped``; NULL texts stay."""
+
+    def left(text: str | None, numbers: np.ndarray) -> str | None:
+        if text is None:
+            return None
+        gone = set(numbers)
+        return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
+
+    return pd.Series([left(t, n) for t, n in zip(texts, dropped)], dtype=object)
+
+
 def _shared(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` stands in more than one of them.
 
@@ -183,7 +196,7 @@ def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> D
     )
     rows = docs.select(F.struct(*docs.columns).alias("document"), F.col("doc_id").alias("id"), tx.version().alias("version"))
     text, dropped = F.col("document.text"), F.col("dropped")
-    kept = F.array_join(F.filter(F.split(text, "\n", -1), lambda line, i: ~F.array_contains(dropped, i)), "\n")
+    kept = _without(F.when(dropped.isNotNull(), text), dropped)
     edited = rows.join(
         drop, F.col("id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("text_version")), "left"
     ).select("document", F.when(dropped.isNull(), text).otherwise(kept).alias("left"), dropped.isNull().alias("whole"))

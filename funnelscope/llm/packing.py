@@ -17,6 +17,7 @@ often as they occur; an empty table gives no sequences.
 
 from __future__ import annotations
 
+import heapq
 import json
 import re
 from collections.abc import Iterator
@@ -104,37 +105,49 @@ def token_pieces(
 
 
 class Packer:
-    """Open sequences and their remaining capacities: tokens, pieces, attention cost."""
+    """Open sequences and their remaining capacities: tokens, pieces, attention cost.
 
-    def __init__(self, limits: tuple[float, float, float], weights: tuple[float, float, float]):
-        self.limits, self.weights = np.array(limits, float), np.array(weights, float) / np.square(limits)
-        self.left, self.number = np.empty((3, 0)), np.empty(0, np.int64)
+    Sequences are kept by the tokens they have left, and of those with equally many only the
+    one with most attention cost left is a candidate. So a piece is compared with one sequence
+    for each number of tokens, however many are open.
+    """
+
+    def __init__(self, limits: tuple[int, int, int], weights: tuple[float, float, float]):
+        self.limits, self.weights = limits, np.array(weights, float) / np.square(np.array(limits, float))
+        self.levels: list[list[tuple[int, int, int]]] = [[] for _ in range(limits[0])]
+        # Pieces and attention cost left in each level's candidate; -1 where no sequence is open.
+        self.left = np.full((2, limits[0]), -1.0)
         self.opened = 0
 
+    def _update(self, level: int) -> None:
+        first = self.levels[level][0] if self.levels[level] else (1, 1, 0)
+        self.left[:, level] = -first[1], -first[0]
+
+    def _choose(self, length: int) -> tuple[int, int, int, int]:
+        """Take out the best sequence for a piece: tokens, pieces and cost left, and its number."""
+        rest = self.left[:, length:] - np.array([[1.0], [float(length) ** 2]])
+        tokens = np.arange(rest.shape[1], dtype=float)
+        norm = self.weights[0] * tokens**2 + self.weights[1:] @ np.square(rest)
+        norm[rest.min(axis=0) < 0] = np.inf
+        at = int(norm.argmin()) if len(norm) else 0
+        if not len(norm) or norm[at] == np.inf:
+            self.opened += 1
+            return *self.limits, self.opened - 1
+        cost, pieces, number = heapq.heappop(self.levels[length + at])
+        self._update(length + at)
+        return length + at, -pieces, -cost, number
+
     def place(self, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The sequence and offset of each piece of a batch."""
         sequence, offset = np.empty(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
-        full = lengths >= self.limits[0]
-        sequence[full] = self.opened + np.arange(full.sum())
-        self.opened += int(full.sum())
-        order = np.flatnonzero(~full)
-        order = order[np.argsort(-lengths[order], kind="stable")]
-        count = self.left.shape[1]
-        left = np.concatenate([self.left, np.full((3, len(order)), -1.0)], axis=1)
-        number = np.concatenate([self.number, np.zeros(len(order), np.int64)])
-        for i in order:
-            need = np.array([lengths[i], 1.0, float(lengths[i]) ** 2])
-            rest = left[:, :count] - need[:, None]
-            norm = np.where(rest.min(axis=0) >= 0, self.weights @ np.square(rest), np.inf) if count else rest[0]
-            at = int(norm.argmin()) if count else 0
-            if not count or norm[at] == np.inf:
-                at, count = count, count + 1
-                left[:, at], number[at] = self.limits, self.opened
-                self.opened += 1
-            sequence[i], offset[i] = number[at], self.limits[0] - left[0, at]
-            left[:, at] -= need
-        usable = np.flatnonzero(left[:, :count].min(axis=0) >= 1)
-        self.left, self.number = left[:, usable], number[usable]
+        for i in np.argsort(-lengths, kind="stable").tolist():
+            length = int(lengths[i])
+            tokens, pieces, cost, sequence[i] = self._choose(length)
+            offset[i] = self.limits[0] - tokens
+            left = tokens - length
+            if left and pieces > 1:
+                heapq.heappush(self.levels[left], (length**2 - cost, 1 - pieces, int(sequence[i])))
+                self._update(left)
         return sequence, offset
 
 

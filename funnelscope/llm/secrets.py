@@ -20,6 +20,8 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -113,11 +115,14 @@ def find_secrets(text: str | None) -> list[Span]:
         found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= LEAST_ASSIGNED]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    known = list(found)
+    known = sorted(found)
+    starts, furthest = [s for s, _, _ in known], list(accumulate((e for _, _, e in known), max))
     for m in CANDIDATE.finditer(text):
         for start, end in _random_spans(m[0]):
             start, end = start + m.start(), end + m.start()
-            if not any(s <= start and end <= e for s, _, e in known):
+            # Of the known spans that begin no later, does any reach as far?
+            before = bisect_right(starts, start)
+            if not before or furthest[before - 1] < end:
                 found.append((start, 3, end))
     return sorted(found)
 

@@ -165,3 +165,23 @@ def test_neighbours_reach_the_recall_of_the_documented_search(spark, data_root,
     assert total == 20 * (ids % 20 == 0).sum() and found / total >= 0.9
     copied = got[got["query_id"] == 40].sort_values("rank")["vec_id"].tolist()
     assert copied == list(range(10**6, 10**6 + 20))
+
+
+def test_long_texts_lose_their_repeated_lines_in_proportion(spark):
+    # 200,000 lines, all but the first ten thousand of them repeats.
+    line = lambda i: f"line number {i % 10_000} has some words"
+    docs = spark.createDataFrame([(1, "\n".join(map(line, range(200_000))))], "doc_id long, text string")
+    left = lines._without(F.col("text"), F.sequence(F.lit(10_000), F.lit(199_999)))
+    assert docs.select(left.alias("text")).first().text == "\n".join(map(line, range(10_000)))
+
+
+def test_many_open_sequences_keep_the_packing_tight():
+    packer, rng = packing.Packer((1024, 1024, 1024**2), packing.WEIGHTS), np.random.default_rng(3)
+    total, ends = 0, {}
+    for _ in range(12):
+        lengths = np.clip(rng.lognormal(5.5, 1, 10_000).astype(int), 1, 1024)
+        for length, sequence, offset in sorted(zip(lengths, *packer.place(lengths)), key=lambda placed: placed[2]):
+            assert ends.get(sequence, 0) == offset and offset + length <= 1024
+            ends[sequence] = offset + length
+        total += lengths.sum()
+    assert packer.opened < 1.001 * total / 1024 + 1
