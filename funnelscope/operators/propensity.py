@@ -79,14 +79,20 @@ def _features() -> list[Column]:
     ]
 
 
-def train(visits: DataFrame, model_dir: str) -> None:
-    """Learn from ``visits`` with their history and store the model in the new folder ``model_dir``.
+def described(visits: DataFrame) -> DataFrame:
+    """What the model reads of each visit, and whether it bought: small rows without hits."""
+    return with_history(visits).select("visitId", measures.DATE, measures.purchased().alias("bought"), *_features())
+
+
+def train(rows: DataFrame, model_dir: str) -> None:
+    """Learn from :func:`described` visits and store the model in the new folder ``model_dir``.
 
     Beside the model lies a one-row summary of what it has learned from, written last.
     """
-    rows = visits.select(measures.purchased().cast("double").alias("label"), F.lit(1.0).alias("weight"), *_features())
+    learned = rows.agg(F.count("*").alias("visits"), F.count_if("bought").alias("purchases"), F.max(measures.DATE).alias("last_date"))
+    rows = rows.select(F.col("bought").cast("double").alias("label"), F.lit(1.0).alias("weight"), *rows.columns[3:])
     share = F.when(F.col("id") == 1, PRIOR_SHARE).otherwise(1 - PRIOR_SHARE) * PRIOR_VISITS
-    prior = visits.sparkSession.range(2).select(
+    prior = rows.sparkSession.range(2).select(
         F.col("id").cast("double").alias("label"), share.alias("weight"),
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields[2:]],
     )
@@ -95,9 +101,6 @@ def train(visits: DataFrame, model_dir: str) -> None:
         LogisticRegression(weightCol="weight", regParam=PENALTY, maxIter=ITERATIONS),
     ]
     Pipeline(stages=stages).fit(rows.union(prior)).write().save(storage.join(model_dir, "model"))
-    learned = visits.agg(
-        F.count("*").alias("visits"), F.count_if(measures.purchased()).alias("purchases"), F.max(measures.DATE).alias("last_date")
-    )
     learned.write.parquet(storage.join(model_dir, "summary"))
 
 
@@ -106,8 +109,7 @@ def is_trained(spark: SparkSession, model_dir: str) -> bool:
     return "_SUCCESS" in storage.folder_names(spark, storage.join(model_dir, "summary"))
 
 
-def score(visits: DataFrame, model_dir: str) -> DataFrame:
-    """The chance (visitId, purchase_probability) that each of ``visits``, with their history, ends in a purchase."""
-    rows = visits.select("visitId", *_features())
+def score(rows: DataFrame, model_dir: str) -> DataFrame:
+    """The chance (visitId, purchase_probability) that each of the :func:`described` visits ends in a purchase."""
     scored = PipelineModel.load(storage.join(model_dir, "model")).transform(rows)
     return scored.select("visitId", vector_to_array("probability")[1].alias("purchase_probability"))

@@ -548,7 +548,8 @@ def purchase_propensity(spark, tables_dir, cut="20241001", out_dir=None):
     The model is stored in ``out_dir``; if it already holds the one for ``cut``, that is used again.
     """
     model = storage.join(out_dir or storage.new_output_dir(spark, "purchase_propensity"), f"before_{cut}")
-    visits = propensity.with_history(_visits(spark, tables_dir))
+    storage.shared_dir(spark)
+    visits = propensity.described(_visits(spark, tables_dir)).checkpoint()
     if not propensity.is_trained(spark, model):
         propensity.train(visits.where(F.col("date") < cut), model)
     return propensity.score(visits.where(F.col("date") >= cut), model)

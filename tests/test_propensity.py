@@ -59,7 +59,7 @@ def test_scores_tell_buyers_apart_and_the_model_is_reused(spark, data_root, scra
 
 def test_a_visits_own_outcome_does_not_change_its_score(spark, sf0001, scratch_dir):
     tables = sessions.latest_copies(queries.load_sessions(spark, sf0001))
-    propensity.train(propensity.with_history(tables), f"{scratch_dir}/model")
+    propensity.train(propensity.described(tables), f"{scratch_dir}/model")
     last = tables.groupBy("fullVisitorId").agg(F.max("visitStartTime").alias("visitStartTime"))
     blank = tables.join(last.withColumn("last", F.lit(True)), ["fullVisitorId", "visitStartTime"], "left").select(
         *[
@@ -68,7 +68,7 @@ def test_a_visits_own_outcome_does_not_change_its_score(spark, sf0001, scratch_d
         ]
     )
     scores = lambda visits: {
-        r.visitId: r.purchase_probability for r in propensity.score(propensity.with_history(visits), f"{scratch_dir}/model").collect()
+        r.visitId: r.purchase_probability for r in propensity.score(propensity.described(visits), f"{scratch_dir}/model").collect()
     }
     assert scores(tables) == pytest.approx(scores(blank))
 
