@@ -58,20 +58,26 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store all pages as web archives and list the records read back from them."""
+    """Store all pages as web archives and list the records read back from them.
+
+    Pages whose record is damaged or missing have ``intact`` false and no length.
+    """
     pages = _table(spark, tables_dir, "pages").select("page_id", "url", F.encode("html", "UTF-8").alias("payload"))
     path = storage.new_output_dir(spark, "archives")
     warc.write_archives(pages, path)
     read = tx.saved(
-        warc.reassemble(warc.read_records(spark, path)).where("intact")
+        warc.reassemble(warc.read_records(spark, path))
         .withColumn("bytes", F.octet_length("payload").cast("long")).drop("payload")
     )
     stored = read.where("type = 'response'").select(F.col("record_id").alias("stored_id"), F.col("bytes").alias("stored"))
     number = lambda name: warc.page_id(F.col(name)).cast("long")
+    size = F.when(F.col("refers_to").isNull(), F.col("bytes")).otherwise(F.col("stored"))
+    # A record without its first segment has no copy to count.
+    copies = F.array_repeat(F.lit(0), F.greatest("copies", F.lit(1)).cast("int"))
     return read.join(stored, F.col("refers_to") == F.col("stored_id"), "left").select(
-        number("record_id").alias("page_id"), F.coalesce("stored", "bytes").alias("payload_bytes"), "payload_digest",
-        F.col("type").alias("record_type"), number("refers_to").alias("refers_to"),
-        F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))).alias("copy"),
+        number("record_id").alias("page_id"), size.alias("payload_bytes"), "payload_digest",
+        F.regexp_replace("type", "continuation", "response").alias("record_type"), number("refers_to").alias("refers_to"),
+        (F.col("intact") & size.isNotNull()).alias("intact"), F.explode(copies).alias("copy"),
     ).drop("copy")
 
 

@@ -6,11 +6,11 @@ segment and continuation records that name it as their origin. Pages with equal
 are stored once, and the others revisit the one with the smallest id.
 
 Reading groups the segments of each origin, orders them by number, checks that none is
-missing and that their lengths add up to the declared total, and removes the framing. An
-archive is read as a stream of lines by one task, and holds one record in memory at a time.
+missing and that their lengths add up to the declared total, removes the framing, and checks
+the payload against the digest it is labelled with. An archive is read as a stream of lines by one task, and holds one record in memory at a time.
 
-Defined results: a NULL payload is empty; records with missing segments or a wrong total
-are returned with ``intact`` false; segments may come in any order and from any file.
+Defined results: a NULL payload is empty; records with missing segments, a wrong total or a
+changed payload are returned with ``intact`` false; segments may come in any order and from any file.
 Records are named by page id and payload, so different payloads under one id stay apart;
 a record that is stored repeatedly comes back once, with the number of its ``copies``. A
 page without an id is stored like any other.
@@ -19,6 +19,7 @@ page without an id is stored like any other.
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import hashlib
 from collections.abc import Iterator
 
@@ -85,10 +86,18 @@ def page_id(name: Column) -> Column:
     return F.nullif(F.regexp_extract(name, rf"^<{NAME}(.*):[A-Z2-7]+>$", 1), F.lit(""))
 
 
-def page_records(page_id: object, url: str | None, payload: bytes, digest: str, refers_to: object) -> list[bytes]:
-    """The archive records of one page, without the blank lines that end each."""
-    name = record_name(page_id, digest)
-    about = {"WARC_Target_URI": " ".join((url or "").split()), "WARC_Payload_Digest": f"sha1:{digest}"}
+def page_records(
+    page_id: object, url: str | None, payload: bytes, digest: str, refers_to: object, date: str
+) -> list[bytes]:
+    """The archive records of one page, without the blank lines that end each.
+
+    ``date`` is when the page was stored, as ``yyyy-mm-ddThh:mm:ssZ``.
+    """
+    name, stored = record_name(page_id, digest), {"WARC_Date": date}
+    about = stored | {
+        "WARC_Target_URI": " ".join((url or "").split()), "WARC_Payload_Digest": f"sha1:{digest}",
+        "Content_Type": "application/http; msgtype=response",
+    }
     if refers_to is not None:
         head = b"HTTP/1.1 200 OK\r\n\r\n"
         return [_record(head, WARC_Type="revisit", WARC_Record_ID=name, WARC_Refers_To=record_name(refers_to, digest), **about)]
@@ -100,7 +109,7 @@ def page_records(page_id: object, url: str | None, payload: bytes, digest: str,
     for number, part in enumerate(parts[1:], 2):
         records.append(_record(
             part, WARC_Type="continuation", WARC_Record_ID=record_name(page_id, digest, number), WARC_Segment_Origin_ID=name,
-            WARC_Segment_Number=number, WARC_Segment_Total_Length=len(block) if number == len(parts) else None,
+            WARC_Segment_Number=number, WARC_Segment_Total_Length=len(block) if number == len(parts) else None, **stored,
         ))
     return records
 
@@ -116,13 +125,14 @@ def write_archives(pages: DataFrame, path: str, revisit_bytes: int = 0) -> None:
     long_enough = F.octet_length("payload") >= revisit_bytes
     first = marked.where(long_enough).groupBy("sha1").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
     repeats = first.where("n > 1").select("sha1", "first")
+    date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def written(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             records = []
             for page_id, url, payload, sha1, refers_to in batch.itertuples(index=False, name=None):
                 digest = base64.b32encode(bytes.fromhex(sha1)).decode()
-                records += page_records(page_id, url, payload, digest, refers_to)
+                records += page_records(page_id, url, payload, digest, refers_to, date)
             yield pd.DataFrame({"record": records})
 
     refers_to = F.when(long_enough & ~F.col("first").eqNullSafe(F.col("page_id")), F.col("first").cast("string"))
@@ -181,8 +191,19 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 @F.pandas_udf(T.BinaryType())
-def _payload(blocks: pd.Series) -> pd.Series:
-    return blocks.map(http_payload, na_action="ignore")
+def _payload(blocks: pd.Series, digests: pd.Series) -> pd.Series:
+    """The payloads of HTTP blocks; NULL where framing or digest, if there is one, are wrong."""
+
+    def checked(block: bytes | None, digest: str | None) -> bytes | None:
+        if block is None:
+            return None
+        try:
+            payload = http_payload(block)
+        except ValueError:
+            return None
+        return payload if digest is None or payload_digest(payload) == digest else None
+
+    return pd.Series(map(checked, blocks, digests), dtype=object)
 
 
 def reassemble(records: DataFrame) -> DataFrame:
@@ -200,8 +221,12 @@ def reassemble(records: DataFrame) -> DataFrame:
     intact = (numbers == F.sequence(F.lit(1), F.size("parts"))) & F.when(
         F.size("parts") > 1, F.coalesce(total == F.octet_length("block"), F.lit(False))
     ).otherwise(F.lit(True))
-    return whole.withColumn("block", block).select(
+    # A revisit is labelled with the digest of the payload that it refers to.
+    digest = F.when(F.col("type") != "revisit", F.col("payload_digest"))
+    read = whole.withColumn("block", block).select(
         F.col("origin").alias("record_id"), first["type"].alias("type"), first["refers_to"].alias("refers_to"),
-        first["payload_digest"].alias("payload_digest"), "copies", intact.alias("intact"),
-        _payload(F.when(intact, F.col("block"))).alias("payload"),
+        first["payload_digest"].alias("payload_digest"), "copies", F.when(intact, F.col("block")).alias("block"),
+    ).withColumn("payload", _payload("block", digest))
+    return read.select(
+        "record_id", "type", "refers_to", "payload_digest", "copies", F.col("payload").isNotNull().alias("intact"), "payload"
     )
