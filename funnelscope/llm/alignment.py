@@ -68,30 +68,28 @@ class Vocabularies:
         cuts = [0, *(m.end() - 1 for m in packing.LONG_SPACE.finditer(spaced) if m.end() < len(spaced)), len(spaced)]
         a = [i for start, end in zip(cuts, cuts[1:]) for i in self.a.encode_ordinary(spaced[start:end])]
         b, expected = self.b.encode(text), spaced.encode("utf-8", "replace")
-        if any(b"".join(map(v.__getitem__, ids)) != expected for v, ids in ((self.a_bytes, a), (self.b_bytes, b))):
+        # Byte-level tokens never change a byte, pieces may.
+        if b"".join(map(self.b_bytes.__getitem__, b)) != expected:
             return None
         return np.array(a), np.array(b)
 
-    def groups(self, a: np.ndarray, b: np.ndarray) -> tuple[int, str]:
-        """The number of groups, and all groups written as ``a1,a2|b1;a3|b2,b3``."""
-        a_ends, b_ends = self.a_lengths[a].cumsum(), self.b_lengths[b].cumsum()
-        ends = np.intersect1d(a_ends, b_ends, assume_unique=True)
-        a_group, b_group = np.searchsorted(ends, a_ends), np.searchsorted(ends, b_ends)
-        order = np.empty(len(a) + len(b), np.int64)
-        size, a_last, b_last = len(self.written) // 3, np.isin(a_ends, ends), np.isin(b_ends, ends)
-        order[np.arange(len(a)) + np.searchsorted(b_group, a_group)] = a + size * a_last
-        order[np.arange(len(b)) + np.searchsorted(a_group, b_group, side="right")] = b + 2 * size * b_last
-        return len(ends), "".join(map(self.written.__getitem__, order.tolist()))[:-1]
-
-    def links(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all pairs of tokens whose bytes overlap.
-
-        Between two successive ends of tokens lie bytes of just one pair, so there are as
-        many pairs as ends.
+    def align(self, a: np.ndarray, b: np.ndarray) -> tuple[int, str, np.ndarray, np.ndarray]:
+        """The number of groups, all groups written as ``a1,a2|b1;a3|b2,b3``, and the linked ids.
+
+        Between two successive ends of tokens lie bytes of just one pair, so there is a link
+        for each end: those of A, and those of B where no token of A ends.
         """
         a_ends, b_ends = self.a_lengths[a].cumsum(), self.b_lengths[b].cumsum()
-        ends = np.union1d(a_ends, b_ends)
-        return a[np.searchsorted(a_ends, ends)], b[np.searchsorted(b_ends, ends)]
+        over_a, over_b = np.searchsorted(b_ends, a_ends), np.searchsorted(a_ends, b_ends)
+        a_last, b_last = b_ends[over_a] == a_ends, a_ends[over_b] == b_ends
+        # Each group writes its A tokens after the B tokens of all groups before, then its B tokens.
+        a_cuts, b_cuts = np.flatnonzero(a_last) + 1, np.append(0, np.flatnonzero(b_last) + 1)
+        order, size = np.empty(len(a) + len(b), np.int64), len(self.written) // 3
+        order[np.arange(len(a)) + b_cuts[a_last.cumsum() - a_last]] = a + size * a_last
+        order[np.arange(len(b)) + a_cuts[b_last.cumsum() - b_last]] = b + 2 * size * b_last
+        groups = "".join(map(self.written.__getitem__, order.tolist()))[:-1]
+        inside = ~b_last
+        return len(a_cuts), groups, np.append(a, a[over_b[inside]]), np.append(b[over_a], b[inside])
 
 
 @cache
@@ -124,9 +122,8 @@ def aligned_documents(docs: DataFrame, byte_tokenizer: str, piece_model: str) ->
         found = both.tokens(text)
         if found is None:
             return 0, 0, 0, 0, "", _NONE, _NONE, _NONE, _NONE
-        a, b = both.links(*found)
+        count, groups, a, b = both.align(*found)
         equal = both.same[a] == b
-        count, groups = both.groups(*found)
         return (
             len(found[0]), len(found[1]), count, len(a), groups,
             *np.unique(a[equal], return_counts=True), *np.unique(a[~equal] << B_BITS | b[~equal], return_counts=True),
