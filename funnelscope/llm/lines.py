@@ -28,7 +28,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -103,17 +103,15 @@ def _verified(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([one_edit(u, v) for u, v in zip(a, b)], dtype=bool)
 
 
-@F.pandas_udf(T.StringType())
-def _without(texts: pd.Series, dropped: pd.Series) -> pd.Series:
-    """Each text without the lines whose numbers are in ``dropped``; NULL texts stay."""
+def _without(text: Column, dropped: Column) -> Column:
+    """``text`` without the lines whose numbers are in the array ``dropped``."""
 
-    def left(text: str | None, numbers: np.ndarray) -> str | None:
-        if text is None:
-            return None
-        gone = set(numbers)
-        return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
+    def left(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
+        return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
 
-    return pd.Series([left(t, n) for t, n in zip(texts, dropped)], dtype=object)
+    # The array around the lines has them split once, not again for each line kept.
+    return F.transform(F.array(F.split(text, "\n", -1)), left)[0]
 
 
 def _shared(rows: DataFrame, key: str) -> DataFrame:
@@ -196,7 +194,7 @@ def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> D
     )
     rows = docs.select(F.struct(*docs.columns).alias("document"), F.col("doc_id").alias("id"), tx.version().alias("version"))
     text, dropped = F.col("document.text"), F.col("dropped")
-    kept = _without(F.when(dropped.isNotNull(), text), dropped)
+    kept = _without(text, dropped)
     edited = rows.join(
         drop, F.col("id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("text_version")), "left"
     ).select("document", F.when(dropped.isNull(), text).otherwise(kept).alias("left"), dropped.isNull().alias("whole"))
