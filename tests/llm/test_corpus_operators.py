@@ -110,12 +110,37 @@ def test_sources_reach_their_targets(spark):
     for source in weights:
         own = [r for r in mixed if r.source == source]
         assert own[0].target == pytest.approx(target[source])
-        assert sum(r["size"] * r.copies for r in own) == pytest.approx(target[source], abs=30)
+        assert sum(r["size"] * r.copies for r in own) == pytest.approx(target[source], abs=3)
     again = mixing.mix(docs.repartition(7)).select("document.doc_id", "copies").collect()
     assert sorted(again) == sorted(mixing.mix(docs).select("document.doc_id", "copies").collect())
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_documents_are_taken_as_often_as_their_odds_say(spark, monkeypatch):
+    # Equal sources are repeated draws; those of weight 1 take two thirds of their words, those of weight 2 four thirds.
+    sizes = list(range(1, 241))
+    rows = [(s * 1000 + i, "w " * n, f"s{s:03}") for s in range(120) for i, n in enumerate(sizes)]
+    docs = spark.createDataFrame(rows, DOCS + ", source string")
+    mixed = mixing.mix(docs, weights=(1, 2)).select("document.doc_id", "document.source", "size", "target", "copies").toPandas()
+    words = mixed.assign(taken=mixed["size"] * mixed["copies"]).groupby("source").agg(taken=("taken", "sum"), target=("target", "first"))
+    assert (words["taken"] - words["target"]).abs().max() <= 2.5
+    for turn, share in ((0, 2 / 3), (1, 1 / 3)):
+        own = mixed[mixed["source"].str[1:].astype(int) % 2 == turn]
+        odds = lambda scale, n: scale * (n + 1) ** 0.5 / (1 + scale * (n + 1) ** 0.5)
+        low, high = 0.0, 100.0
+        for _ in range(60):
+            scale = (low + high) / 2
+            low, high = (scale, high) if sum(n * odds(scale, n) for n in sizes) < share * sum(sizes) else (low, scale)
+        for part, copies in own.groupby((own["size"] - 1) // 40)["copies"]:
+            want = np.mean([odds(scale, n) for n in sizes[part * 40 : part * 40 + 40]])
+            assert copies.mean() - turn == pytest.approx(want, abs=0.03)
+    monkeypatch.setattr(mixing, "BROADCAST_SOURCES", 0)
+    doubled = docs.union(docs.where("doc_id < 50"))
+    shuffled = mixing.mix(doubled, weights=(1, 2)).select("document.doc_id", "copies").collect()
+    monkeypatch.undo()
+    assert sorted(shuffled) == sorted(mixing.mix(doubled, weights=(1, 2)).select("document.doc_id", "copies").collect())
+
+
 def test_packed_pieces_give_back_all_tokens(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet").limit(200).select("doc_id", "text").union(
         spark.createDataFrame([(-1, "a<|endoftext|>b"), (-2, None), (-3, "x " * 5000), (-4, "a" + " " * 20000 + "b")], DOCS)
