@@ -8,8 +8,9 @@ inclusion odds and taken in that order until the words needed are reached, so th
 has a fixed size in words. Inclusion odds grow with the root of a document's length, as
 long documents teach more context, unless the caller has other preferences. At the end
 one document taken is exchanged for one left out, or one is added or dropped, whichever
-brings the source nearest to its target; sources still off it do so up to ``EXCHANGES`` times. In sources of a few dozen documents these
-exchanges shift the odds noticeably, mostly towards short documents.
+brings the source nearest to its target; sources still off it do so up to ``EXCHANGES``
+times. In sources of a few dozen documents these exchanges shift the odds noticeably,
+mostly towards short documents.
 
 The cut of every source is found from word counts in ``BINS`` steps of the rank, and
 only documents of the step in which a source's target falls are sorted. The exchange
@@ -101,7 +102,7 @@ def mix(
     """How often the mix takes each row of ``docs`` (doc_id, text, source and any others).
 
     Returns ``document`` (the row as a struct), ``size``, ``source_size``, ``target`` and
-``copies``. ``preference`` multiplies a document's inclusion odds within its source;
+    ``copies``. ``preference`` multiplies a document's inclusion odds within its source;
     by default it is the root of the document's length.
     """
     described = docs.select(
