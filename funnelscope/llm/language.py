@@ -7,8 +7,10 @@ exact code length under the frozen counts: in the deepest known context a byte s
 unseen one costs the escape ``-log2(d / (N + d))`` plus its cost in the next shorter
 context, down to 8 bits without any. The language with the shortest code wins.
 
-Because the counts are frozen, the cost of a byte depends on at most four bytes, so the
-trees are laid out as tables when the model is built and a text is scored by lookups.
+Because the counts are frozen, the cost of a byte depends on at most four bytes, so each
+tree is laid out as tables when the model is built and a text is scored by lookups. Tables
+hold only the bytes and contexts of their own language, a few megabytes each, so the model
+grows with the number of languages and no faster.
 
 Defined results: NULL, texts without letters, and any text when no language was learned
 give ``und`` with score 0; ties go to the language that sorts first; texts are scored
@@ -35,25 +37,36 @@ RAW_BITS = 8.0
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """Context trees as tables: byte to symbol, three symbols to state, (state, symbol) to bits."""
+class ContextTree:
+    """One language's tree as tables: byte to symbol, three symbols to state, (state, symbol) to bits."""
 
-    languages: list[str]
     symbol: np.ndarray
     state: np.ndarray
     bits: np.ndarray
 
-    def code_lengths(self, text: str) -> np.ndarray:
-        """Bits that each language needs for the whole text."""
-        data = np.frombuffer(b"\0\0\0" + text.encode("utf-8", "replace"), np.uint8)
-        size, total = int(self.symbol.max()) + 1, np.zeros(len(self.languages))
+    def code_length(self, data: np.ndarray) -> float:
+        """Bits needed for the bytes of ``data`` after its first three."""
+        size, total = self.bits.shape[1], 0.0
         for at in range(3, len(data), BLOCK_BYTES):
-            s = self.symbol[data[at - 3 : at + BLOCK_BYTES]]
+            s = self.symbol.take(data[at - 3 : at + BLOCK_BYTES])
             context = (s[:-3] * size + s[1:-2]) * size + s[2:-1]
-            total += self.bits.take(self.state.take(context) * size + s[3:], axis=0).sum(axis=0, dtype=float)
+            total += self.bits.take(self.state.take(context) * size + s[3:]).sum(dtype=float)
         return total
 
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """The languages in order, and the context tree of each."""
+
+    languages: list[str]
+    trees: list[ContextTree]
+
+    def code_lengths(self, text: str) -> np.ndarray:
+        """Bits that each language needs for the whole text."""
+        data = np.frombuffer(b"\0\0\0" + text.encode("utf-8", "replace"), np.uint8)
+        return np.array([tree.code_length(data) for tree in self.trees])
+
+
 def _gram_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Per language and batch, how often each run of four bytes occurs."""
     for batch in batches:
@@ -75,7 +88,7 @@ def fit(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> LanguageModel:
     usable = labelled.where("lang is not null and text is not null")
     rows = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     if not rows:
-        return LanguageModel([], np.zeros(256, np.int64), np.zeros(1, np.int64), np.zeros((1, 0), np.float32))
+        return LanguageModel([], [])
     parts = 1 << 30
     kept = F.lit(False)
     for lang, n in sorted(rows.items()):
@@ -86,47 +99,38 @@ def fit(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> LanguageModel:
         .mapInPandas(_gram_counts, "lang string, gram long, n long")
         .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     )
-    return build(counts.toPandas())
+    by_language = sorted(counts.toPandas().groupby("lang"))
+    return LanguageModel([lang for lang, _ in by_language], [build(own) for _, own in by_language])
 
 
-def build(counts: pd.DataFrame) -> LanguageModel:
-    """Lay out the context trees of (lang, gram, n) counts as lookup tables."""
-    languages = sorted(counts["lang"].unique())
-    lang = np.searchsorted(languages, counts["lang"].to_numpy(str))
+def build(counts: pd.DataFrame) -> ContextTree:
+    """Lay out the context tree of one language's (gram, n) counts as lookup tables."""
     gram, n = counts["gram"].to_numpy(np.int64), counts["n"].to_numpy(float)
-    known = np.unique(gram & 255)
-    symbol = np.zeros(256, np.int64)  # symbol 0: bytes never seen, and the start of a text
-    symbol[known] = np.arange(1, len(known) + 1)
-    size, width = len(known) + 1, len(languages)
-    s = [symbol[(gram >> shift) & 255] for shift in (24, 16, 8, 0)]
-    bits = [np.full((1, size, width), RAW_BITS)]
-    first, state = 0, np.zeros(size**3, np.int64)
-    parent_of = np.zeros(1, np.int64)  # context code of the order below -> its row there
+    known = np.setdiff1d(gram & 255, [0])
+    symbol = np.zeros(256, np.int32)  # symbol 0: bytes never seen; 1: the start of a text
+    symbol[0], symbol[known] = 1, np.arange(2, len(known) + 2)
+    size = len(known) + 2
+    s = [symbol[(gram >> shift) & 255].astype(np.int64) for shift in (24, 16, 8, 0)]
+    levels, first, state = [np.full((1, size), RAW_BITS)], 0, np.zeros(size**3, np.int32)
+    parents = np.zeros(1, np.int64)  # context of the order below -> its row there
     for order in range(4):
         code = np.zeros(len(gram), np.int64)
         for i in range(3 - order, 3):
             code = code * size + s[i]
-        keep = np.bincount(code, n, minlength=size**order) >= (CONTEXT_COUNT if order == 3 else 1)
-        contexts = np.flatnonzero(keep)
+        contexts = np.flatnonzero(np.bincount(code, n, minlength=size**order) >= (CONTEXT_COUNT if order == 3 else 1))
         row = np.full(size**order, -1)
         row[contexts] = np.arange(len(contexts))
-        of = row[code]
-        used = of >= 0
-        seen = np.zeros((len(contexts), size, width))
-        np.add.at(seen, (of[used], s[3][used], lang[used]), n[used])
+        used = row[code] >= 0
+        seen = np.zeros((len(contexts), size))
+        np.add.at(seen, (row[code][used], s[3][used]), n[used])
         total, distinct = seen.sum(axis=1, keepdims=True), (seen > 0).sum(axis=1, keepdims=True)
-        shorter = bits[-1][parent_of[contexts % size ** max(0, order - 1)]]
-        with np.errstate(divide="ignore", invalid="ignore"):
-            escape = np.where(total > 0, -np.log2(distinct / (total + distinct)), 0.0)
-            level = np.where(seen > 0, -np.log2(seen / (total + distinct)), escape + shorter)
-        bits.append(level)
-        first += len(bits[-2]) if order else 0
-        span = size**order
-        every = state.reshape(-1, span)
-        every[:, contexts] = first + np.arange(len(contexts))
-        parent_of = row
-    table = np.concatenate(bits[1:]).astype(np.float32).reshape(-1, width)
-    return LanguageModel(languages, symbol, state, table)
+        shorter = levels[-1][parents[contexts % size ** max(0, order - 1)]]
+        with np.errstate(divide="ignore"):
+            known_bits = -np.log2(seen / (total + distinct))
+        levels.append(np.where(seen > 0, known_bits, shorter - np.log2(distinct / (total + distinct))))
+        state.reshape(-1, size**order)[:, contexts] = first + np.arange(len(contexts))
+        first, parents = first + len(contexts), row
+    return ContextTree(symbol, state, np.concatenate(levels[1:]).astype(np.float32))
 
 
 def predict(df: DataFrame, model: LanguageModel, text: str = "text") -> Column:
