@@ -33,6 +33,8 @@ from funnelscope.sources.schema import (
 
 # Upper bound on rows per written file, so a busy day becomes several files.
 MAX_RECORDS_PER_FILE = 5_000_000
+# Most visit ids, of 8 bytes each, that a load sends to every task.
+BROADCAST_VISITS = 5_000_000
 
 DELIVERY = "delivery"
 STORED_SCHEMA = T.StructType([*SESSION_SCHEMA.fields, T.StructField(DELIVERY, T.StringType())])
@@ -157,6 +159,9 @@ def load_deliveries(spark: SparkSession, source: str, out_dir: str, days: Sequen
     Returns one row per delivery loaded: its rows, visits that no earlier delivery
     holds, days it has rows of, and those of them that an earlier delivery also held.
     Earlier deliveries are those in the stored table, so load them in their order.
+
+    A load of given days reads only the ids of the stored history, and moves only those
+    that it delivers again, unless it holds more than ``BROADCAST_VISITS`` visits.
     """
     check_shards(spark, source)
     raw = read_sessions(spark, source, validate=False)
@@ -172,7 +177,12 @@ def load_deliveries(spark: SparkSession, source: str, out_dir: str, days: Sequen
             F.count_if(F.col("first") < F.col(DELIVERY)).alias("dates_restated"),
         )
     )
-    new = stored.groupBy("visitId").agg(F.min(DELIVERY).alias(DELIVERY)).groupBy(DELIVERY).agg(F.count("*").alias("new"))
+    visits = stored.select("visitId", DELIVERY)
+    if days is not None:
+        loaded = visits.where(F.col(DELIVERY).isin(list(days))).select("visitId").distinct()
+        if loaded.count() <= BROADCAST_VISITS:
+            visits = visits.join(F.broadcast(loaded), "visitId", "left_semi")
+    new = visits.groupBy("visitId").agg(F.min(DELIVERY).alias(DELIVERY)).groupBy(DELIVERY).agg(F.count("*").alias("new"))
     report = by_date.join(new, DELIVERY, "left")
     if days is not None:
         report = report.where(F.col(DELIVERY).isin(list(days)))

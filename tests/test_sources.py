@@ -66,7 +66,10 @@ def test_reports_read_the_stored_table_by_day(spark, scratch_dir, sf001):
     assert "PartitionFilters: [isnotnull(date" in plan
 
 
-def test_late_deliveries_keep_the_rows_of_their_days(spark, scratch_dir):
+@pytest.mark.parametrize("most_sent", [0, sessions.BROADCAST_VISITS])
+def test_late_deliveries_keep_the_rows_of_their_days(spark, scratch_dir, monkeypatch, most_sent):
+    monkeypatch.setattr(sessions, "BROADCAST_VISITS", most_sent)
+
     def delivered(visit, day, month):
         return session(visit, "v", day, "desktop", "(none)", "US", ["2"], None, None, exported_at=dt.datetime(2024, month, 9))
 
