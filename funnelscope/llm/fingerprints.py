@@ -106,14 +106,24 @@ def text_fingerprint(texts: pd.Series) -> pd.Series:
     return texts.map(fingerprint)
 
 
+def _equal_slots(x: str | None, y: str | None) -> float | None:
+    if x is None or y is None:
+        return None
+    slots = [np.frombuffer(bytes.fromhex(v), np.uint16) for v in (x, y)]
+    return float((slots[0] == slots[1]).mean())
+
+
 @F.pandas_udf(T.DoubleType())
 def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     """Column function: the share of equal slots of two fingerprints, 0 to 1; NULL if either is."""
+    return pd.Series(map(_equal_slots, a, b), dtype="float64")
+
 
-    def share(x: str | None, y: str | None) -> float | None:
-        if x is None or y is None:
-            return None
-        slots = [np.frombuffer(bytes.fromhex(v), np.uint16) for v in (x, y)]
-        return float((slots[0] == slots[1]).mean())
+@F.pandas_udf(T.StructType().add("fingerprint", T.StringType()).add("likeness", T.DoubleType()))
+def compared(texts: pd.Series, other: pd.Series) -> pd.DataFrame:
+    """Column function: the fingerprint of each text and its likeness to another fingerprint.
 
-    return pd.Series([share(x, y) for x, y in zip(a, b)], dtype="float64")
+    One call needs half the Python workers of :func:`likeness` over :func:`text_fingerprint`.
+    """
+    own = texts.map(fingerprint)
+    return pd.DataFrame({"fingerprint": own, "likeness": pd.Series(map(_equal_slots, own, other), dtype="float64")})
