@@ -7,7 +7,7 @@ hit arrays, purchases without revenue) before the reports are trusted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelscope.functions import measures
@@ -126,23 +126,20 @@ def product_line_faults(lines: DataFrame, products: DataFrame, sessions: DataFra
     A line's visit must be in ``sessions`` and, in its newest copy, have a hit with the line's
     number and action. Basket lines need a quantity, all lines a price and a known product.
     """
-    each = lines.dropDuplicates(["line_id"])
-    hits = F.arrays_zip(F.col("hits.hitNumber"), F.col("hits.eCommerceAction.action_type"))
+    def named(number: Column, action: Column) -> Column:
+        return F.concat(number.cast("string"), F.lit(":"), action)
+
+    # A visit's hits stay one short array: a row for each hit would take many times the memory.
+    hits = F.zip_with("hits.hitNumber", "hits.eCommerceAction.action_type", named)
     newest = sessions.select("visitId", "exported_at", hits.alias("hits")).groupBy("visitId").agg(
-        F.max_by("hits", "exported_at").alias("hits")
+        F.max_by("hits", "exported_at").alias("hits"), F.lit(True).alias("known_visit")
     )
-    named = F.explode_outer("hits").alias("hit")
-    known = newest.select("visitId", named).select("visitId", F.col("hit.hitNumber").alias("hitNumber"), F.col("hit.action_type").alias("action_type"))
-    known_hits = known.where("hitNumber is not null and action_type is not null").distinct().withColumn("known_hit", F.lit(True))
-    known_visits = newest.select("visitId", F.lit(True).alias("known_visit"))
     known_products = products.select("sku", F.lit(True).alias("known_sku")).distinct()
-    checked = (
-        each.join(known_visits, "visitId", "left").join(known_hits, ["visitId", "hitNumber", "action_type"], "left")
-        .join(known_products, "sku", "left")
-    )
+    checked = lines.dropDuplicates(["line_id"]).join(newest, "visitId", "left").join(known_products, "sku", "left")
+    known_hit = F.coalesce(F.array_contains("hits", named(F.col("hitNumber"), F.col("action_type"))), F.lit(False))
     reasons = {
         "unknown visit": F.col("known_visit").isNull(),
-        "unknown hit": F.col("known_visit").isNotNull() & F.col("known_hit").isNull(),
+        "unknown hit": F.col("known_visit").isNotNull() & ~known_hit,
         "no sku": F.col("sku").isNull(),
         "unknown sku": F.col("sku").isNotNull() & F.col("known_sku").isNull(),
         "no price": F.col("price").isNull(),

@@ -7,7 +7,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from funnelscope.operators import changes, paths, traffic
+from funnelscope.operators import changes, paths, quality, traffic
 from funnelscope.plans import queries
 from funnelscope.sources import sessions
 from tests.fixtures import session, sessions_df
@@ -90,3 +90,13 @@ def test_every_line_is_good_or_faulty_once(spark, odd_dir, scratch_dir):
     assert both.count() == both.distinct().count() == lines.select("line_id").distinct().count()
     assert good.columns == lines.columns
     assert good.where("sku is null or price is null").count() == 0
+
+
+def test_lines_are_checked_without_a_row_for_each_hit(spark, sf0001):
+    lines, products = (spark.read.parquet(os.path.join(sf0001, f"{name}.parquet")) for name in ("product_hits", "products"))
+    lines = lines.withColumn("hitNumber", F.col("hitNumber") + F.when(F.col("line_id") % 2 == 0, 1000).otherwise(0))
+    checked = quality.product_line_faults(lines, products, queries.load_sessions(spark, sf0001))
+    assert "Generate" not in checked._jdf.queryExecution().optimizedPlan().toString()
+    unknown = F.array_contains("reasons", "unknown hit") | F.array_contains("reasons", "unknown visit")
+    assert checked.where((F.col("line_id") % 2 == 0) & ~unknown).count() == 0
+    assert checked.where((F.col("line_id") % 2 == 1) & ~unknown).count() > 0
