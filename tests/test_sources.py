@@ -139,6 +139,24 @@ def test_latest_copies_keeps_newest_and_reruns_cleanly(spark, scratch_dir):
     assert [r.hits for r in again if r.visitId == 2][0] is not None
 
 
+def test_latest_copies_are_found_where_their_day_is_written(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(sessions, "DAY_PIECE_ROWS", 3)
+    month = lambda m: dt.datetime(2024, m, 1)
+    # Visits 0 to 19 have a copy a month on one busy day; the newest copy of visits 20 to 22 is on another day.
+    rows = [
+        session(v, "v", "20240101", "desktop", "(none)", "US", [str(m)], None, None, exported_at=month(m))
+        for v in range(23) for m in (1, 2, 3)
+    ] + [
+        session(v, "v", "20240102", "desktop", "(none)", "US", ["4"], None, None, exported_at=month(4)) for v in range(20, 23)
+    ]
+    df = sessions_df(spark, rows)
+    stored = sessions.store_latest_copies(df, os.path.join(scratch_dir, "latest")).collect()
+    got = sorted((r.visitId, r.date, r.hits[0].eCommerceAction.action_type) for r in stored)
+    assert got == [(v, "20240101", "3") if v < 20 else (v, "20240102", "4") for v in range(23)]
+    plan = sessions.latest_copies(sessions._dealt_by_day(df), ["date", "piece"])._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "visitId" in line]
+
+
 def test_flatten_hits_skips_null_and_empty_arrays(spark):
     s = sessions_df(spark, EDGE_ROWS)
     flat = sessions.flatten_hits(s)
