@@ -1,9 +1,10 @@
 """Alerts for checkouts that visitors leave without buying, raised as session rows arrive.
 
-State is kept per visitor: checkouts whose time isn't up, visits that already had their
-checkout, and the latest visit with a purchase. Only rows with a checkout or a purchase
-reach it, so a crawler has none. A timer on the arrival times wakes a visitor's state when
-an alert is due. Rows are expected in the order in which they were delivered.
+State is kept per group of visitors, as each call of Python costs far more than one visitor's
+rows: checkouts whose time isn't up, visits that already had their checkout, and each
+visitor's latest visit with a purchase. Only rows with a checkout or a purchase reach it, so
+a crawler has none. A timer on the arrival times wakes a group's state when an alert is due.
+Rows are expected in the order in which they were delivered.
 
 Every batch writes its alerts to a folder of its own, and a batch that runs again after a
 failure replaces its folder, so a restart neither loses nor repeats an alert.
@@ -11,7 +12,8 @@ failure replaces its folder, so a restart neither loses nor repeats an alert.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -26,40 +28,49 @@ from funnelscope.streaming import jobs
 
 ALERTS = f"{measures.VISITOR} string, visitId long, visitStartTime timestamp, alert_at timestamp"
 HOUR_MICROS = 3_600_000_000
-# Checkouts waiting for their time (visit, its start, time of the alert), visits that had a checkout, and the
-# start of the latest visit with a purchase.
-STATE = "visits array<long>, starts array<long>, times array<long>, seen array<long>, bought long"
+# Checkouts waiting for their time (visitor, visit, its start, time of the alert), visits that had a checkout,
+# and the start of each buyer's latest visit with a purchase.
+STATE = (
+    "visitors array<string>, visits array<long>, starts array<long>, times array<long>, "
+    "seen_visitors array<string>, seen array<long>, buyers array<string>, bought array<long>"
+)
 NEVER = -(2**62)
+VISITOR_GROUPS = 16_384
 
 
 def _follow(wait: int):
-    """The step that takes one visitor's new rows, or the end of a timer, and yields alerts that are due.
+    """The step that takes new rows of a group of visitors, or the end of a timer, and yields alerts that are due.
 
     Times are microseconds; Spark's watermark and timers are milliseconds. Spark drops rows that
     arrived at or before the watermark, so it is one behind the latest arrival, and so are the timers.
     """
 
-    def follow(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        *waiting, seen, bought = state.get if state.exists else ([], [], [], [], NEVER)
-        waiting, seen = list(zip(*waiting)), list(seen)
+    def columns(rows: Iterable[tuple], width: int) -> list[list]:
+        return [list(column) for column in zip(*rows)] or [[] for _ in range(width)]
+
+    def follow(key: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        stored = state.get if state.exists else [[]] * 8
+        waiting, seen, bought = defaultdict(list), set(zip(*stored[4:6])), dict(zip(*stored[6:]))
+        for visitor, *checkout in zip(*stored[:4]):
+            waiting[visitor].append(checkout)
         rows = [] if state.hasTimedOut else [r for batch in batches for r in batch.itertuples(index=False)]
-        known = set(seen)
         for row in sorted(rows, key=lambda r: r.arrived):
-            if row.checkout and row.visitId not in known:
-                known.add(row.visitId)
-                seen.append(row.visitId)
-                if bought < row.started:
-                    waiting.append((row.visitId, row.started, row.arrived + wait))
+            visitor, visit, started, arrived = row.visitor, int(row.visitId), int(row.started), int(row.arrived)
+            if row.checkout and (visitor, visit) not in seen:
+                seen.add((visitor, visit))
+                if bought.get(visitor, NEVER) < started:
+                    waiting[visitor].append([visit, started, arrived + wait])
             if row.purchase:
-                bought = max(bought, row.started)
-                waiting = [w for w in waiting if w[1] > row.started or w[2] < row.arrived]
+                bought[visitor] = max(bought.get(visitor, NEVER), started)
+                waiting[visitor] = [w for w in waiting[visitor] if w[1] > started or w[2] < arrived]
         now = state.getCurrentWatermarkMs()
-        due, waiting = [w for w in waiting if w[2] // 1000 <= now], [w for w in waiting if w[2] // 1000 > now]
-        columns = [[int(w[i]) for w in waiting] for i in range(3)]
-        state.update((*columns, [int(v) for v in seen], int(bought)))
-        if waiting:
-            state.setTimeoutTimestamp(min(w[2] for w in waiting) // 1000 - 1)
-        yield pd.DataFrame([(key[0], *w) for w in due], columns=["visitor", "visit", "started", "alert"])
+        checkouts = [(visitor, *w) for visitor, own in waiting.items() for w in own]
+        due, later = [w for w in checkouts if w[3] // 1000 <= now], [w for w in checkouts if w[3] // 1000 > now]
+        state.update((*columns(later, 4), *columns(seen, 2), *columns(bought.items(), 2)))
+        if later:
+            state.setTimeoutTimestamp(min(w[3] for w in later) // 1000 - 1)
+        if due:
+            yield pd.DataFrame(due, columns=["visitor", "visit", "started", "alert"])
 
     return follow
 
@@ -70,10 +81,11 @@ def alerts_stream(sessions: DataFrame, wait_hours: float = 24) -> DataFrame:
     # The condition reads the arrival time so that it stays above the watermark, which all rows move on.
     wanted = F.when(F.col("exported_at").isNotNull(), measures.visitor().isNotNull() & (checkout | purchase))
     rows = sessions.withWatermark("exported_at", "1 millisecond").where(wanted).select(
-        measures.visitor(), "visitId", F.unix_micros("visitStartTime").alias("started"),
+        F.pmod(F.xxhash64(measures.VISITOR), F.lit(VISITOR_GROUPS)).alias("visitors"),
+        measures.visitor().alias("visitor"), "visitId", F.unix_micros("visitStartTime").alias("started"),
         F.unix_micros("exported_at").alias("arrived"), "exported_at", checkout.alias("checkout"), purchase.alias("purchase"),
     )
-    found = rows.groupBy(measures.VISITOR).applyInPandasWithState(
+    found = rows.groupBy("visitors").applyInPandasWithState(
         _follow(round(wait_hours * HOUR_MICROS)), "visitor string, visit long, started long, alert long", STATE, "append",
         GroupStateTimeout.EventTimeTimeout,
     )

@@ -118,3 +118,12 @@ def test_a_purchase_in_time_prevents_an_alert(spark, scratch_dir):
     assert sorted((r.fullVisitorId, r.visitId, r.alert_at) for r in got.collect()) == [
         ("before", 6, dt.datetime(2024, 1, 2, 4)), ("late", 4, dt.datetime(2024, 1, 2, 1)), ("left", 1, dt.datetime(2024, 1, 2, 1)),
     ]
+
+
+def test_visitors_of_one_group_keep_their_own_checkouts(spark, scratch_dir, sf0001, monkeypatch):
+    stream = lambda: source.read_session_stream(spark, os.path.join(sf0001, "web_sessions.parquet"))
+    expected = alerts.run_alerts(spark, stream(), os.path.join(scratch_dir, "spread")).collect()
+    monkeypatch.setattr(alerts, "VISITOR_GROUPS", 1)
+    together = alerts.run_alerts(spark, stream(), os.path.join(scratch_dir, "together")).collect()
+    assert sorted(together) == sorted(expected)
+    assert len({r.fullVisitorId for r in together}) > 5
