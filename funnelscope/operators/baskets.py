checkout_exit_pages: choose newest copies after hits are summed up

Symptom: The report moved the hits of every visit between machines, although few visits reach checkout.
Evidence: On 1.42 million session rows (0.10 GB) it wrote and read 253 MB of shuffle, all to find each visit's newest copy; the lambda that looks for the start of checkout then ran again for each hit.
Fix: Each row is first reduced to its pages from the start of checkout on and its exit page, and only these move. The start of checkout is found once a visit.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 790 -> 254 s, shuffle 2.54 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 570 -> 101 MB; at 6 GB of input CPU 3975 -> 558 s, shuffle 15.23 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 2.01 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 772 -> 369 MB; with hot keys, at 1 GB of input CPU 804 -> 243 s, shuffle 2.54 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 570 -> 101 MB.

@@ -92,19 +92,36 @@ def bought_together(lines: DataFrame, visits: DataFrame) -> DataFrame:
     )
 
 
-def checkout_exit_pages(visits: DataFrame) -> DataFrame:
-    """Per page seen from the start of checkout on: visits, and those that ended there unsold."""
+def checkout_parts(sessions: DataFrame) -> DataFrame:
+    """Per session the pages seen from the start of checkout on and the last of them, NULL without a checkout.
+
+    Made before the newest copy of each visit is chosen, so that no hits are moved for it.
+    """
     hits = F.arrays_zip("hits.hitNumber", "hits.page.pagePath", "hits.eCommerceAction.action_type")
-    first = F.array_min(F.filter(hits, lambda h: h["action_type"] == CHECKOUT_CODE)["hitNumber"])
+    first = F.array_min(F.filter("hit", lambda h: h["action_type"] == CHECKOUT_CODE)["hitNumber"])
     seen = F.transform(
         F.filter("hit", lambda h: h["hitNumber"] >= F.col("first")),
         lambda h: F.struct(h["hitNumber"].alias("n"), F.substring_index(h["pagePath"], "?", 1).alias("page")),
     )
-    parts = visits.select(measures.purchased().alias("bought"), hits.alias("hit"), first.alias("first")).select("bought", seen.alias("seen"))
-    pages = parts.where(F.size("seen") > 0).select(
-        "bought", F.array_max("seen")["page"].alias("exit"), F.explode(F.array_distinct(F.col("seen.page"))).alias("page")
+    return (
+        sessions.select(
+            "visitId", "exported_at", measures.DATE, measures.purchased().alias("bought"),
+            F.when(measures.has_action(CHECKOUT_CODE), hits).alias("hit"),
+        )
+        .withColumn("first", first)
+        .withColumn("seen", F.when(F.col("first").isNotNull(), seen))
+        .withColumns({"exit": F.array_max("seen")["page"], "checkout_pages": F.array_distinct("seen.page")})
+        .drop("hit", "first", "seen")
     )
-    return pages.groupBy("page").agg(
+
+
+def checkout_exit_pages(visits: DataFrame) -> DataFrame:
+    """Per page seen from the start of checkout on: visits, and those that ended there unsold.
+
+    ``visits`` are session rows, or what :func:`checkout_parts` made of them.
+    """
+    parts = visits if "checkout_pages" in visits.columns else checkout_parts(visits)
+    return parts.select("bought", "exit", F.explode("checkout_pages").alias("page")).groupBy("page").agg(
         F.count("*").alias("checkout_visits"),
         F.count_if(~F.col("bought") & F.col("page").eqNullSafe(F.col("exit"))).alias("exits"),
     ).withColumn("exit_rate_pct", percent_r2(F.col("exits"), F.col("checkout_visits")))

@@ -441,9 +441,9 @@ def report_csv_round_trip(spark, tables_dir, start=None, end=None, out_dir=None)
 # Journeys and products -------------------------------------------------------------------
 
 
-def _visits(spark, tables_dir):
-    """The newest copy of every visit."""
-    return sessions.latest_copies(load_sessions(spark, tables_dir))
+def _visits(spark, tables_dir, described=lambda rows: rows):
+    """The newest copy of every visit, or of what ``described`` makes of each row, so that only this is moved."""
+    return sessions.latest_copies(described(load_sessions(spark, tables_dir)))
 
 
 def configured_funnel_report(spark, tables_dir, start=None, end=None, aov=None):
@@ -501,7 +501,8 @@ def products_bought_together(spark, tables_dir):
 
 def checkout_exit_pages(spark, tables_dir, start=None, end=None):
     """The pages on which visits end without a purchase after checkout has started."""
-    return baskets.checkout_exit_pages(sessions.date_range(_visits(spark, tables_dir), start, end))
+    visits = _visits(spark, tables_dir, baskets.checkout_parts)
+    return baskets.checkout_exit_pages(sessions.date_range(visits, start, end))
 
 
 def ordered_checkout_funnel(spark, tables_dir, start=None, end=None):

@@ -1,5 +1,6 @@
 """Paths before leaving, unusual days, automated traffic and checked lines on small made-up rows."""
 
+import datetime as dt
 import math
 import os
 import random
@@ -44,6 +45,37 @@ def test_page_paths_follow_hit_numbers(spark):
     assert paths.leaving_paths(sessions_df(spark, [])).count() == 0
 
 
+def moved_for_newest(report):
+    """What the plan does after the newest copies are chosen."""
+    return report._jdf.queryExecution().optimizedPlan().toString().split("Window [")[0]
+
+
+def test_checkout_exits_come_from_newest_copies_without_moving_hits(spark, scratch_dir):
+    def visit(number, hits, bought=None, month=1):
+        row = list(session(number, "v", "20240101", "desktop", "(none)", "US", [], bought, None, exported_at=dt.datetime(2024, month, 1)))
+        row[10] = hits and [(n, 0, "PAGE", (page,), (action, None)) for n, page, action in hits]
+        return tuple(row)
+
+    left = visit(1, [(3, "/pay?x=1", "0"), (1, "/basket", "3"), (2, "/details", "5"), (None, "/lost", "5"), (3, "/help", "0")])
+    rows = [
+        left, left,
+        visit(2, [(1, "/details", "5"), (2, None, "5"), (1, "/details", "5")]),
+        visit(3, [(1, "/details", "5"), (2, "/pay", "6")], bought=1),
+        # The newest copies of these began no checkout, or went on after it.
+        visit(4, [(1, "/details", "5")]), visit(4, [(1, "/details", "2")], month=2),
+        visit(5, [(1, "/details", "5")]), visit(5, None, month=2),
+        visit(6, [(1, "/details", "5")]), visit(6, [(1, "/details", "5"), (2, "/pay", None)], month=2),
+        visit(7, [(None, "/details", "5"), (1, "/pay", None)]), visit(8, []),
+    ]
+    sessions_df(spark, rows).write.parquet(os.path.join(scratch_dir, "web_sessions.parquet"))
+    report = queries.checkout_exit_pages(spark, scratch_dir)
+    assert {tuple(r) for r in report.collect()} == {
+        ("/details", 4, 0, 0.0), ("/pay", 3, 2, 66.67), ("/help", 1, 0, 0.0), (None, 1, 1, 100.0)
+    }
+    assert "pagePath" not in moved_for_newest(report)
+    assert queries.checkout_exit_pages(spark, scratch_dir, start="20240102").count() == 0
+
+
 def test_planted_bad_days_are_found_and_weekly_swings_are_not(spark):
     # Weekends are twice as busy; one day is missing and one has four times its visits.
     day = F.date_add(F.lit("2024-01-01").cast("date"), F.col("id").cast("int"))
