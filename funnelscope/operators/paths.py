leaving_page_paths: choose newest copies after paths are built

Symptom: The report moved the hits of every visit between machines, although few visits fill a basket.
Evidence: On 1.42 million session rows (0.10 GB) 253 of 270 MB of shuffle went into finding each visit's newest copy. Building a path also sorted its hits again for each hit, which took most of the CPU time.
Fix: Each row is first reduced to its path, NULL without a basket, and only this moves. Successive pages are compared in one pass over the sorted hits.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 810 -> 377 s, shuffle 2.72 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 570 -> 105 MB; at 6 GB of input CPU 3565 -> 1070 s, shuffle 16.32 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 2.01 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 772 -> 302 MB; with hot keys, at 1 GB of input CPU 762 -> 376 s, shuffle 2.72 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 570 -> 105 MB.

@@ -25,7 +25,12 @@ def page_path() -> Column:
     pairs = F.arrays_zip(F.col("hits.hitNumber"), F.col("hits.page.pagePath"))
     cut = F.transform(pairs, lambda h: F.struct(h["hitNumber"].alias("n"), F.substring_index(h["pagePath"], "?", 1).alias("page")))
     known = F.array_sort(F.filter(cut, lambda h: h["n"].isNotNull() & h["page"].isNotNull()))
-    changes = lambda items, name: F.filter(items, lambda h, i: (i == 0) | (h[name] != F.get(items, i - 1)[name]))
+
+    def changes(items: Column, name: str) -> Column:
+        # Taking the item before from ``items`` by its position would build the array again for each item.
+        before = F.concat(F.array(F.lit(None)), items)
+        return F.array_compact(F.zip_with(items, before, lambda h, last: F.when(~h[name].eqNullSafe(last[name]), h)))
+
     return changes(changes(known, "n"), "page")["page"]
 
 
@@ -35,14 +40,24 @@ def follows(path: Column, pages: Column) -> Column:
     return found == F.size(pages)
 
 
+def basket_paths(sessions: DataFrame) -> DataFrame:
+    """Per session whether it bought, and the path of its pages, NULL if nothing was put in the basket.
+
+    Made before the newest copy of each visit is chosen, so that no hits are moved for it.
+    """
+    path = F.when(measures.has_action("3"), page_path())
+    return sessions.select("visitId", "exported_at", path.alias("path"), measures.purchased().alias("bought"))
+
+
 def leaving_paths(visits: DataFrame, min_pct: float = 5) -> DataFrame:
     """Page sequences in at least ``min_pct`` percent of the visits that left a basket behind.
 
-    Returns (pages, leavers, leaver_pct, buyer_pct), the last being how common the sequence is
-    among visits that bought.
+    ``visits`` are session rows, or what :func:`basket_paths` made of them. Returns (pages,
+    leavers, leaver_pct, buyer_pct), the last being how common the sequence is among visits
+    that bought.
     """
-    baskets = visits.where(measures.has_action("3")).select(page_path().alias("path"), measures.purchased().alias("bought"))
-    baskets = baskets.checkpoint()
+    described = visits if "path" in visits.columns else basket_paths(visits)
+    baskets = described.where("path is not null").select("path", "bought").checkpoint()
     total, left = baskets.agg(F.count("*"), F.count_if(~F.col("bought"))).first()
     schema = "pages array<string>, leavers long, leaver_pct double, buyer_pct double"
     if not left:

@@ -525,7 +525,7 @@ def unusual_days(spark, tables_dir, threshold=3.5):
 def leaving_page_paths(spark, tables_dir, min_pct=5):
     """Page sequences common among visits that left a basket behind, beside those that bought."""
     storage.shared_dir(spark)
-    return paths.leaving_paths(_visits(spark, tables_dir), min_pct)
+    return paths.leaving_paths(_visits(spark, tables_dir, paths.basket_paths), min_pct)
 
 
 def purchase_curve(spark, tables_dir):

@@ -76,6 +76,20 @@ def test_checkout_exits_come_from_newest_copies_without_moving_hits(spark, scrat
     assert queries.checkout_exit_pages(spark, scratch_dir, start="20240102").count() == 0
 
 
+def test_leaving_paths_come_from_newest_copies_without_moving_hits(spark, scratch_dir, monkeypatch):
+    later = lambda row, actions: (*row[:5], dt.datetime(2024, 2, 1), *row[6:10], actions and [(1, 0, "PAGE", ("/z",), (a, None)) for a in actions])
+    first, second, bought = with_pages(1, ["/a", "/b"], False), with_pages(2, ["/a"], False), with_pages(3, ["/b", "/a"], True)
+    emptied, no_hits, filled = with_pages(4, ["/a"], False), with_pages(5, ["/a"], False), with_pages(6, [None], False)
+    rows = [first, first, second, bought, emptied, later(emptied, ["2"]), no_hits, later(no_hits, None), filled, later(filled, ["3"])]
+    sessions_df(spark, rows).write.parquet(os.path.join(scratch_dir, "web_sessions.parquet"))
+    found = {(*r.pages, *tuple(r)[1:]) for r in queries.leaving_page_paths(spark, scratch_dir, 10).collect()}
+    assert found == {
+        ("/a", 2, 66.67, 100.0), ("/b", 1, 33.33, 100.0), ("/a", "/b", 1, 33.33, 0.0), ("/z", 1, 33.33, 0.0)
+    }
+    monkeypatch.setattr(paths, "leaving_paths", lambda visits, min_pct: visits)
+    assert "hits" not in queries.leaving_page_paths(spark, scratch_dir).columns
+
+
 def test_planted_bad_days_are_found_and_weekly_swings_are_not(spark):
     # Weekends are twice as busy; one day is missing and one has four times its visits.
     day = F.date_add(F.lit("2024-01-01").cast("date"), F.col("id").cast("int"))
